@@ -26,6 +26,27 @@ def row_counts(df: DataFrame, count: str = "copies") -> DataFrame:
     return df.groupBy(*_cols(df)).agg(F.count(F.lit(1)).alias(count))
 
 
+def version_order(df: DataFrame, version: str) -> Column:
+    """A struct whose minimum over a group picks that group's current version.
+
+    Greatest ``version`` first (a NULL version loses to any value), then the
+    smallest row comparing columns in table order, ascending, NULL first,
+    text in binary order. Field ``_c<i>`` holds column ``i`` of ``df``.
+    """
+    v = F.col(f"`{version}`")
+    newest = (-F.unix_micros(v)) if _is_timestamp(df, version) else (-v)
+    return F.struct(
+        v.isNull().alias("_v_missing"),
+        newest.alias("_v_neg"),
+        *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(df.columns)],
+    )
+
+
+def unpack_version(df: DataFrame, best: str) -> list[Column]:
+    """The columns of ``df`` taken back out of a :func:`version_order` struct."""
+    return [F.col(f"{best}._c{i}").alias(c) for i, c in enumerate(df.columns)]
+
+
 def latest_versions(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """One row per key: the row with the greatest ``version`` column.
 
@@ -40,15 +61,9 @@ def latest_versions(df: DataFrame, key: Sequence[str], version: str) -> DataFram
     """
     if not key:
         raise ValueError("latest_versions needs at least one key column")
-    cols = list(df.columns)
-    v = F.col(f"`{version}`")
-    order = F.struct(
-        v.isNull().alias("_v_missing"),
-        (-F.unix_micros(v)).alias("_v_neg") if _is_timestamp(df, version) else (-v).alias("_v_neg"),
-        *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(cols)],
-    )
-    picked = df.groupBy(*[F.col(f"`{k}`") for k in key]).agg(F.min(order).alias("_best"))
-    return picked.select(*[F.col(f"_best._c{i}").alias(c) for i, c in enumerate(cols)])
+    picked = (df.groupBy(*[F.col(f"`{k}`") for k in key])
+              .agg(F.min(version_order(df, version)).alias("_best")))
+    return picked.select(*unpack_version(df, "_best"))
 
 
 def _is_timestamp(df: DataFrame, name: str) -> bool:

@@ -64,3 +64,16 @@ LICENSED_TYPES = ("DRIVER LICENSE", "COMMERCIAL DRIVER LIC.")
 DAMAGE_SCALE_EXCLUDED = ("NA", "INVALID VALUE")
 # Damage scales above this text, in binary order, count as heavy damage.
 DAMAGE_SCALE_THRESHOLD = "DAMAGED 4"
+
+# Text columns of each table, used to state missing-token rules in SQL.
+TEXT_COLUMNS = {
+    "units": tuple(c for c in UNIT_COLUMNS if c not in (
+        "CRASH_ID", "UNIT_NBR", "VEH_MOD_YEAR", "TOT_INJRY_CNT", "DEATH_CNT", "CRASH_DATE", "LOAD_TS")),
+    "primary_person": (
+        "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "PRSN_HELMET_ID",
+        "PRSN_ALC_RSLT_ID", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_LIC_CLS_ID", "DRVR_ZIP"),
+    "charges": ("CHARGE", "CITATION_NBR"),
+    "damages": ("DAMAGED_PROPERTY",),
+    "endorsements": ("DRVR_LIC_ENDORS_ID",),
+    "restrictions": ("DRVR_LIC_RESTRIC_ID",),
+}

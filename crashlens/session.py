@@ -2,12 +2,13 @@
 
 Jobs that write tables or keep streaming progress need a folder every
 executor can reach. On a cluster that is the folder named by
-``spark.checkpoint.dir``; the helpers here read it from the session and never
-fall back to a machine-local temporary folder.
+``spark.checkpoint.dir``; the helpers here read it from the session. Only a
+local-mode session that names no folder gets a fresh temporary one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and _is_local(spark):
+        # A single-machine session (tests, a laptop) with no checkpoint folder
+        # gets a fresh one of its own; on a cluster that would not be shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder shared by all "
@@ -59,6 +65,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/crashlens/{name}-{uuid.uuid4().hex[:12]}"
