@@ -77,3 +77,17 @@ TEXT_COLUMNS = {
     "endorsements": ("DRVR_LIC_ENDORS_ID",),
     "restrictions": ("DRVR_LIC_RESTRIC_ID",),
 }
+
+# Columns of every table in table order.
+TABLE_COLUMNS = {
+    "units": UNIT_COLUMNS,
+    "primary_person": (
+        "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_TYPE_ID", "PRSN_INJRY_SEV_ID", "PRSN_AGE",
+        "PRSN_ETHNICITY_ID", "PRSN_GNDR_ID", "PRSN_HELMET_ID", "PRSN_ALC_RSLT_ID", "PRSN_BAC_TEST_RSLT",
+        "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_LIC_CLS_ID", "DRVR_ZIP", "TOT_INJRY_CNT",
+        "DEATH_CNT", "LOAD_TS"),
+    "charges": ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR", "LOAD_TS"),
+    "damages": ("CRASH_ID", "DAMAGED_PROPERTY", "LOAD_TS"),
+    "endorsements": ("CRASH_ID", "UNIT_NBR", "DRVR_LIC_ENDORS_ID"),
+    "restrictions": ("CRASH_ID", "UNIT_NBR", "DRVR_LIC_RESTRIC_ID"),
+}
