@@ -301,6 +301,22 @@ WHERE reason IS NOT NULL
 """
 
 
+# ---------------------------------------------------------------- clean units table
+
+def dedup_units_table(units: DataFrame, out_path: str) -> DataFrame:
+    """Write units without exact duplicate rows as a parquet table and return it.
+
+    Every column is compared (NULL equal to NULL, text exactly), so
+    corrected versions of a unit all stay. The hash aggregate drops each
+    task's local copies before the shuffle.
+    """
+    units.distinct().write.mode("errorifexists").parquet(out_path)
+    return units.sparkSession.read.parquet(out_path)
+
+
+DEDUP_UNITS_TABLE_SQL = "SELECT DISTINCT * FROM units"
+
+
 # ---------------------------------------------------------------- runners over a folder
 
 def _t(spark: SparkSession, folder: str) -> CrashTables:
@@ -344,3 +360,9 @@ def run_quarantine_invalid_units(spark: SparkSession, folder: str) -> DataFrame:
 
     root = work_path(spark, "quarantine")
     return quarantine_invalid_units(_t(spark, folder).units, f"{root}/clean_units", f"{root}/quarantine")
+
+
+def run_dedup_units_table(spark: SparkSession, folder: str) -> DataFrame:
+    from crashlens.session import work_path
+
+    return dedup_units_table(_t(spark, folder).units, work_path(spark, "dedup_units"))
