@@ -27,7 +27,6 @@ CSV_READ_OPTIONS = {
     "nullValue": _NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
