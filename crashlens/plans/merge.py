@@ -84,7 +84,8 @@ def apply_batches(batches: DataFrame, batch_col: str, batch_ids: Sequence, targe
     return snapshot
 
 
-def _record(spark: SparkSession, target_root: str, commit: int, last_batch, snapshot: str) -> None:
+def record_commit(spark: SparkSession, target_root: str, commit: int, last_batch, snapshot: str) -> None:
+    """Record a finished commit: its last batch and its snapshot folder."""
     schema = T.StructType([
         T.StructField("commit", T.IntegerType(), False),
         T.StructField("last_batch", T.StringType(), True),
@@ -133,7 +134,7 @@ def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
         chunk = ids[start:start + step]
         commit += 1
         snapshot = apply_batches(batches, batch_col, chunk, target_root, commit, snapshot)
-        _record(spark, target_root, commit, chunk[-1], snapshot)
+        record_commit(spark, target_root, commit, chunk[-1], snapshot)
         made += 1
     if snapshot is None:
         raise ValueError("there were no batches to apply and no earlier commit")

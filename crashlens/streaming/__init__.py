@@ -1,0 +1 @@
+"""Structured Streaming versions of the crash answers (see ``jobs``)."""
