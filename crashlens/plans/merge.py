@@ -9,8 +9,10 @@ not depend on how batches are grouped into commits.
 Layout under ``target_root``:
 
 * ``snapshot-<commit>-<run>/`` - the whole target after a commit (parquet).
-* ``_progress/commit=<commit>/`` - one small row per finished commit: the
-  last batch it applied and its snapshot folder.
+* ``_progress/commit=<commit>/attempt=<id>/`` - one small row per finished
+  commit: the last batch it applied and its snapshot folder.
+
+Nothing is overwritten or deleted: every write goes to a new folder.
 
 A commit first writes its snapshot, then its progress row. A stop before the
 progress row is written leaves the commit unfinished; the next run starts
@@ -45,8 +47,8 @@ def last_commit(spark: SparkSession, target_root: str) -> tuple[int, str | None,
     progress = _progress(spark, target_root)
     if progress is None:
         return None
-    row = progress.orderBy(F.col("commit").desc()).select("commit", "last_batch", "snapshot",
-                                                          "null_batch").first()
+    row = (progress.orderBy(F.col("commit").desc(), F.col("attempt"))
+           .select("commit", "last_batch", "snapshot", "null_batch").first())
     return None if row is None else (row["commit"], row["last_batch"], row["snapshot"], row["null_batch"])
 
 
@@ -87,14 +89,13 @@ def apply_batches(batches: DataFrame, batch_col: str, batch_ids: Sequence, targe
 def record_commit(spark: SparkSession, target_root: str, commit: int, last_batch, snapshot: str) -> None:
     """Record a finished commit: its last batch and its snapshot folder."""
     schema = T.StructType([
-        T.StructField("commit", T.IntegerType(), False),
         T.StructField("last_batch", T.StringType(), True),
         T.StructField("null_batch", T.BooleanType(), False),
         T.StructField("snapshot", T.StringType(), False),
     ])
-    row = [(commit, None if last_batch is None else str(last_batch), last_batch is None, snapshot)]
+    row = [(None if last_batch is None else str(last_batch), last_batch is None, snapshot)]
     (spark.createDataFrame(row, schema).coalesce(1).write.mode("errorifexists")
-     .parquet(f"{target_root}/{PROGRESS}/commit={commit:06d}"))
+     .parquet(f"{target_root}/{PROGRESS}/commit={commit}/attempt={uuid.uuid4().hex}"))
 
 
 def _sort_key(batch_id):

@@ -116,12 +116,13 @@ def parquet_manifest(folder: str) -> dict[str, str]:
 
 
 def write_report(report: DataFrame, out_path: str) -> DataFrame:
-    """Write a report as a parquet table and return the table as written.
+    """Write a report as a new parquet table and return the table as written.
 
     The answers are computed by the write itself, one Spark job for all
-    eight. A single output file keeps the small report in one piece.
+    eight. A single output file keeps the small report in one piece. The
+    location must not exist yet: an earlier report is never replaced.
     """
-    report.coalesce(1).write.mode("overwrite").parquet(out_path)
+    report.coalesce(1).write.mode("errorifexists").parquet(out_path)
     return report.sparkSession.read.parquet(out_path)
 
 
@@ -187,7 +188,7 @@ CRASH_REPORT_WITH_TIES_SQL = _report_sql([
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Answer the crash questions as one report table.")
     parser.add_argument("--manifest", required=True, help="YAML manifest naming the six table files")
-    parser.add_argument("--out", required=True, help="where to write the report table (parquet)")
+    parser.add_argument("--out", required=True, help="new location for the report table (parquet)")
     parser.add_argument("--with-ties", action="store_true",
                         help="the exploratory answers: missing tokens as NULL, ties kept")
     args = parser.parse_args(argv)

@@ -76,15 +76,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/crashlens/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` with a reliable checkpoint in the shared folder.
-
-    Used where a long plan would otherwise be recomputed after an executor
-    is lost; the checkpoint files live in ``spark.checkpoint.dir``.
-    """
-    spark = spark or df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)

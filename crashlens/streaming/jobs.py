@@ -8,8 +8,10 @@ writes its answer to a table under ``out_root``:
   which commits each micro-batch exactly once.
 * Aggregated answers run Spark's stateful operators (de-duplication, then a
   grouped count) in complete mode; each micro-batch hands the small
-  aggregated table to ``foreachBatch``, which overwrites the answer table.
-  Re-running a micro-batch after a failure writes the same table again.
+  aggregated table to ``foreachBatch``, which writes it as a new version of
+  the answer table (``crashlens.streaming.sinks``: write-once folders, the
+  newest version is the answer). A replayed micro-batch writes the same
+  rows again as another attempt of the same version.
 * The current-version table applies each micro-batch to the keyed target
   with the batch merge (``crashlens.plans.merge``), recording the
   micro-batch id so a replayed micro-batch is not applied twice.
@@ -27,6 +29,7 @@ disk and snapshots to the checkpoint folder.
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +42,7 @@ from crashlens.functions.time import MICROS_PER_DAY, day_start_micros
 from crashlens.operators.ranking import asc, desc, top_n
 from crashlens.plans import merge
 from crashlens.plans.report import crash_report
+from crashlens.streaming import sinks
 from crashlens.sources.tables import CrashTables
 
 LATE_AFTER_DAYS = 31
@@ -57,9 +61,9 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None,
     return writer.format("parquet").start(path)
 
 
-def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
+def _new_version(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        sinks.write_attempt(batch, root, epoch, files=1)
     return write
 
 
@@ -133,14 +137,13 @@ def start_top_colours(units: DataFrame, out_root: str, n: int = 10,
     path = f"{out_root}/top_colours"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        top = top_n(batch, [desc("unit_count"), asc("colour")], n)
-        top.coalesce(1).write.mode("overwrite").parquet(path)
+        sinks.write_attempt(top_n(batch, [desc("unit_count"), asc("colour")], n), path, epoch, files=1)
 
     return _start(counts, f"{out_root}/_checkpoint", "complete", trigger, batch=write)
 
 
 def read_top_colours(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/top_colours").select("colour", "unit_count", "position")
+    return sinks.read_newest(spark, f"{out_root}/top_colours").select("colour", "unit_count", "position")
 
 
 def start_alcohol_zips(units: DataFrame, persons: DataFrame, out_root: str,
@@ -158,11 +161,11 @@ def start_alcohol_zips(units: DataFrame, persons: DataFrame, out_root: str,
              .select(F.col("DRVR_ZIP").alias("zip"), "CRASH_ID").dropDuplicates())
     counts = pairs.groupBy("zip").agg(F.count(F.lit(1)).alias("crash_count"))
     return _start(counts, f"{out_root}/_checkpoint", "complete", trigger,
-                  batch=_overwrite(f"{out_root}/alcohol_zips"))
+                  batch=_new_version(f"{out_root}/alcohol_zips"))
 
 
 def read_alcohol_zips(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/alcohol_zips").select("zip", "crash_count")
+    return sinks.read_newest(spark, f"{out_root}/alcohol_zips").select("zip", "crash_count")
 
 
 def start_offence_states(charges: DataFrame, units: DataFrame, out_root: str,
@@ -181,11 +184,11 @@ def start_offence_states(charges: DataFrame, units: DataFrame, out_root: str,
     complete = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull() & F.col("CITATION_NBR").isNotNull()
     counts = joined.groupBy("state").agg(F.count(F.when(complete, 1)).alias("citation_count"))
     return _start(counts, f"{out_root}/_checkpoint", "complete", trigger,
-                  batch=_overwrite(f"{out_root}/offence_states"))
+                  batch=_new_version(f"{out_root}/offence_states"))
 
 
 def read_offence_states(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/offence_states").select("state", "citation_count")
+    return sinks.read_newest(spark, f"{out_root}/offence_states").select("state", "citation_count")
 
 
 def start_crashes_by_gender(persons: DataFrame, out_root: str, trigger: dict | None = None) -> StreamingQuery:
@@ -193,11 +196,11 @@ def start_crashes_by_gender(persons: DataFrame, out_root: str, trigger: dict | N
     pairs = persons.select(F.col("PRSN_GNDR_ID").alias("gender"), "CRASH_ID").dropDuplicates()
     counts = pairs.groupBy("gender").agg(F.count("CRASH_ID").alias("crash_count"))
     return _start(counts, f"{out_root}/_checkpoint", "complete", trigger,
-                  batch=_overwrite(f"{out_root}/crashes_by_gender"))
+                  batch=_new_version(f"{out_root}/crashes_by_gender"))
 
 
 def read_crashes_by_gender(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/crashes_by_gender").select("gender", "crash_count")
+    return sinks.read_newest(spark, f"{out_root}/crashes_by_gender").select("gender", "crash_count")
 
 
 # ---------------------------------------------------------------- daily counts with late rows
@@ -231,12 +234,12 @@ def start_daily_crash_counts(units: DataFrame, out_root: str,
                    F.sum("_row").cast("long").alias("unit_rows"),
                    F.sum("_late").cast("long").alias("late_rows")))
     count_q = _start(counts, f"{out_root}/_checkpoint_counts", "complete", trigger,
-                     batch=_overwrite(f"{out_root}/daily_counts"))
+                     batch=_new_version(f"{out_root}/daily_counts"))
     return [late_q, count_q]
 
 
 def read_daily_crash_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/daily_counts").select("crash_date", "crash_count", "unit_rows",
+    return sinks.read_newest(spark, f"{out_root}/daily_counts").select("crash_date", "crash_count", "unit_rows",
                                                                  "late_rows")
 
 
@@ -254,10 +257,10 @@ def start_crash_report(feeds: dict[str, DataFrame], out_root: str, trigger: dict
     """Keep the crash report current as units, people, charges and damages arrive.
 
     Each feed lands, micro-batch by micro-batch, in a table of its own under
-    ``<out_root>/tables/<name>`` (one folder per micro-batch id, rewritten
-    whole on a replay, so nothing is lost or counted twice). After a
-    micro-batch lands, the report is recomputed from the landed tables and
-    replaces ``<out_root>/report``. The report's top-n cut-offs and joins
+    ``<out_root>/tables/<name>`` (write-once folders per micro-batch id;
+    readers take one attempt per micro-batch, so nothing is lost or counted
+    twice). After a micro-batch lands, the report is recomputed from the
+    landed tables and written as the newest version of ``<out_root>/report``. The report's top-n cut-offs and joins
     across tables need every row, so recomputing from the landed tables is
     what keeps it exact whatever the batch boundaries; refreshes are
     serialised across the four queries.
@@ -267,7 +270,7 @@ def start_crash_report(feeds: dict[str, DataFrame], out_root: str, trigger: dict
 
     def land(name: str):
         def write(batch: DataFrame, epoch: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{tables_root}/{name}/batch={epoch}")
+            sinks.write_attempt(batch, f"{tables_root}/{name}", epoch)
             if refresh:
                 refresh_report(spark, out_root)
         return write
@@ -282,7 +285,7 @@ def landed_tables(spark: SparkSession, out_root: str, schemas: dict[str, object]
     for name in ("units", "primary_person", "charges", "damages"):
         path = f"{out_root}/tables/{name}"
         try:
-            frames[name] = spark.read.parquet(path).drop("batch")
+            frames[name] = sinks.read_committed(spark, path)
         except Exception:
             if schemas is None or name not in schemas:
                 raise
@@ -297,8 +300,8 @@ def refresh_report(spark: SparkSession, out_root: str) -> None:
             tables = landed_tables(spark, out_root)
         except Exception:
             return
-        crash_report(tables).coalesce(1).write.mode("overwrite").parquet(f"{out_root}/report")
+        sinks.write_attempt(crash_report(tables), f"{out_root}/report", time.time_ns(), files=1)
 
 
 def read_crash_report(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/report")
+    return sinks.read_newest(spark, f"{out_root}/report")
