@@ -1,10 +1,10 @@
 """Approximate counts and quantiles with stated error bounds.
 
 At very large scale an exact distinct count per group shuffles every
-(group, value) pair; a HyperLogLog++ sketch per group shuffles a fixed-size
-sketch per task instead, and a quantile sketch does the same for ages. The
-relative standard deviation chosen for each sketch keeps the error far inside
-the bound each answer promises.
+(group, value) pair; a HyperLogLog sketch per group (``hll_sketch_agg``)
+shuffles one bounded sketch per task and group instead, and a quantile
+sketch does the same for ages. The precision chosen for each sketch keeps
+the error far inside the bound each answer promises.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from crashlens.operators.ranking import asc, desc, top_n
 from crashlens.sources.tables import CrashTables
 
-# Relative standard deviation of the distinct-count sketches: the promised
-# bound is 5%, five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the register count of the per-group distinct-count sketches: a
+# relative standard error near 0.8%, so the promised 5% bound is six
+# standard errors away. Each sketch is at most 16 KiB.
+DISTINCT_SKETCH_LG_K = 14
 # log2 of the register count of the top-colour sketches, whose bound is 1%:
 # a relative standard error near 0.1%. The sketch stays sparse (small) for
 # groups with few distinct units and is at most 1 MiB for a large one.
@@ -26,16 +27,22 @@ TOP_SKETCH_LG_K = 20
 QUANTILE_ACCURACY = 10_000
 
 
+def _estimate(column: str):
+    """Estimated distinct non-NULL values of ``column`` in a group (0 when none)."""
+    sketch = F.hll_sketch_agg(F.col(column), DISTINCT_SKETCH_LG_K)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
 def approx_crashes_by_state(persons: DataFrame) -> DataFrame:
     """Estimated distinct crashes per driver-licence state, NULL as a group."""
     return (persons.groupBy(F.col("DRVR_LIC_STATE_ID").alias("state"))
-            .agg(F.approx_count_distinct("CRASH_ID", DISTINCT_RSD).cast("double").alias("crash_estimate")))
+            .agg(_estimate("CRASH_ID").alias("crash_estimate")))
 
 
 def approx_distinct_vins_by_make(units: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL VINs per make (0 when a make has none)."""
     return (units.groupBy(F.col("VEH_MAKE_ID").alias("make"))
-            .agg(F.approx_count_distinct("VIN", DISTINCT_RSD).cast("double").alias("vin_estimate")))
+            .agg(_estimate("VIN").alias("vin_estimate")))
 
 
 def approx_top_colours(units: DataFrame, n: int = 10) -> DataFrame:
