@@ -45,17 +45,23 @@ def declared_schema(columns: list[str], declared: dict[str, T.DataType] | None =
 
 
 def read_csv(spark: SparkSession, path: str,
-             declared: dict[str, T.DataType] | None = None) -> DataFrame:
+             declared: dict[str, T.DataType] | None = None, multi_line: bool = True) -> DataFrame:
     """Read one header-bearing CSV file (or folder of such files) as a typed table.
 
     Types come from ``declared`` by column name; columns it does not know
     are kept as text. Reading with a schema skips the inference pass over
     the data, so the file is scanned once per query rather than twice.
     Malformed lines fail the read instead of turning into NULLs.
+
+    Quoted fields may hold line breaks, so by default each file is parsed
+    by one task from its start; a large table should arrive as many files.
+    Feeds whose fields never hold line breaks can pass ``multi_line=False``
+    to let Spark split a single large file across tasks.
     """
     try:
         columns = csv_header(spark, path)
     except Exception as exc:
         raise ValueError(f"cannot read CSV header from {path}: {exc}") from exc
     schema = declared_schema(columns, declared)
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    options = dict(CSV_READ_OPTIONS, multiLine=str(bool(multi_line)).lower())
+    return spark.read.options(**options).schema(schema).csv(path)

@@ -55,3 +55,12 @@ def test_manifest_paths_resolve_next_to_it(tmp_path):
     got = read_manifest(str(manifest))
     assert got["Units"].endswith("data/units.csv") and "conf" not in got["Units"].split("/")[-2:]
     assert got["Charges"] == "/abs/charges.csv"
+
+
+def test_single_line_mode_reads_the_same_rows(spark, tmp_path):
+    # Made-up rows without line breaks inside fields.
+    path = tmp_path / "plain.csv"
+    path.write_text('CRASH_ID,CHARGE,CITATION_NBR\n1,"SPEEDING, 10 OVER",""\n2,DWI,\n', encoding="utf-8")
+    a = sorted(tuple(r) for r in read_csv(spark, str(path)).collect())
+    b = sorted(tuple(r) for r in read_csv(spark, str(path), multi_line=False).collect())
+    assert a == b == [(1, "SPEEDING, 10 OVER", ""), (2, "DWI", None)]
