@@ -46,6 +46,26 @@ class CrashTables:
             self._frames[name] = read_table(self._spark, self._folder, name)
         return self._frames[name]
 
+    def persist(self, names=None, level=None) -> CrashTables:
+        """Keep the named tables (default: all opened so far) cached across queries.
+
+        Opt-in, for a run that answers several questions over the same
+        tables; the cache fills on first use and spills to disk when memory
+        runs short. Call :meth:`unpersist` when the run is over.
+        """
+        from pyspark import StorageLevel
+
+        level = level or StorageLevel.MEMORY_AND_DISK
+        for name in names or list(self._frames):
+            self._frames[name] = self.table(name).persist(level)
+        return self
+
+    def unpersist(self) -> CrashTables:
+        """Release every cached table of this bundle."""
+        for df in self._frames.values():
+            df.unpersist()
+        return self
+
     def map(self, fn) -> CrashTables:
         """A bundle whose tables are ``fn(table)``, applied lazily on use."""
         parent = self
