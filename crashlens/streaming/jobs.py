@@ -253,26 +253,31 @@ _REPORT_LOCK = threading.Lock()
 
 
 def start_crash_report(feeds: dict[str, DataFrame], out_root: str, trigger: dict | None = None,
-                       refresh: bool = True) -> list[StreamingQuery]:
+                       refresh_seconds: float = 60.0) -> list[StreamingQuery]:
     """Keep the crash report current as units, people, charges and damages arrive.
 
     Each feed lands, micro-batch by micro-batch, in a table of its own under
     ``<out_root>/tables/<name>`` (write-once folders per micro-batch id;
     readers take one attempt per micro-batch, so nothing is lost or counted
     twice). After a micro-batch lands, the report is recomputed from the
-    landed tables and written as the newest version of ``<out_root>/report``. The report's top-n cut-offs and joins
+    landed tables and written as the newest version of ``<out_root>/report``,
+    at most once every ``refresh_seconds`` (a recompute reads every landed
+    row, so it is throttled rather than run for each small micro-batch);
+    call :func:`refresh_report` once the feeds are drained for a final one. The report's top-n cut-offs and joins
     across tables need every row, so recomputing from the landed tables is
     what keeps it exact whatever the batch boundaries; refreshes are
     serialised across the four queries.
     """
     spark = next(iter(feeds.values())).sparkSession
     tables_root = f"{out_root}/tables"
+    last_refresh = [time.monotonic()]
 
     def land(name: str):
         def write(batch: DataFrame, epoch: int) -> None:
             sinks.write_attempt(batch, f"{tables_root}/{name}", epoch)
-            if refresh:
+            if time.monotonic() - last_refresh[0] >= refresh_seconds:
                 refresh_report(spark, out_root)
+                last_refresh[0] = time.monotonic()
         return write
 
     return [_start(df, f"{out_root}/_checkpoint_{name}", "append", trigger, batch=land(name))
