@@ -142,16 +142,24 @@ WHERE rank BETWEEN 5 AND 15
 # ---------------------------------------------------------------- ethnicity_by_body_style
 
 def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Joined person rows per (body style, ethnicity), without forming the join.
+
+    People are first counted per (crash, unit, ethnicity) and body styles
+    reduced to distinct (crash, unit, style) triples; the sum of the counts
+    over the meeting keys equals the number of joined rows. A unit with
+    thousands of person rows therefore contributes one partially aggregated
+    row per ethnicity instead of thousands of joined rows.
+    """
     styles = (units.where(F.col("VEH_BODY_STYL_ID").isNotNull()
                           & ~F.col("VEH_BODY_STYL_ID").isin(list(BODY_STYLE_PLACEHOLDERS)))
               .select("CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID").distinct())
     people = (persons.where(F.col("PRSN_ETHNICITY_ID").isNotNull()
                             & ~F.col("PRSN_ETHNICITY_ID").isin(list(ETHNICITY_PLACEHOLDERS)))
-              .select("CRASH_ID", "UNIT_NBR", "PRSN_ETHNICITY_ID"))
+              .groupBy("CRASH_ID", "UNIT_NBR", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("_n")))
     return (styles.join(people, ["CRASH_ID", "UNIT_NBR"])
             .groupBy(F.col("VEH_BODY_STYL_ID").alias("body_style"),
                      F.col("PRSN_ETHNICITY_ID").alias("ethnicity"))
-            .agg(F.count(F.lit(1)).alias("person_count")))
+            .agg(F.sum("_n").cast("long").alias("person_count")))
 
 
 def ethnicity_by_body_style(units: DataFrame, persons: DataFrame, position: int = 1) -> DataFrame:
@@ -295,11 +303,13 @@ def citations_per_state(charges: DataFrame, units: DataFrame) -> DataFrame:
 
     Charges meet units on crash and unit; numeric state codes are dropped,
     NULL and ``NA`` states stay. A state whose citations are all NULL keeps
-    a count of 0.
+    a count of 0. Both sides are reduced to distinct tuples before they
+    meet, so repeated unit rows never multiply the charges of their unit.
     """
-    joined = (charges.select("CRASH_ID", "UNIT_NBR", "CITATION_NBR")
-              .join(units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID"), ["CRASH_ID", "UNIT_NBR"]))
-    return (joined.where(~is_numeric_code(F.col("VEH_LIC_STATE_ID")))
+    citations = charges.select("CRASH_ID", "UNIT_NBR", "CITATION_NBR").distinct()
+    states = (units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
+              .where(~is_numeric_code(F.col("VEH_LIC_STATE_ID"))).distinct())
+    return (citations.join(states, ["CRASH_ID", "UNIT_NBR"])
             .groupBy(F.col("VEH_LIC_STATE_ID").alias("state"))
             .agg(F.count_distinct("CRASH_ID", "UNIT_NBR", "CITATION_NBR").alias("citation_count")))
 
@@ -331,18 +341,23 @@ WHERE position <= 25
 # ---------------------------------------------------------------- top_speeding_makes
 
 def licensed_speeding_units(charges: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Charge rows for speeding by a licensed driver, with the unit's make, colour and state.
-
-    Charges meet units on crash and unit; the driver's licence is an
-    existence test on (crash, unit, person), written as a semi join.
+    """Distinct unit tuples (crash, unit, make, colour, plate state) of units with a
+    speeding charge against a licensed driver.
+
+    Both conditions are existence tests, written as semi joins: the charge
+    side is reduced to the (crash, unit) keys that have such a charge, and
+    the units side keeps its distinct tuples whose key is among them. No
+    charge is ever paired with a unit row, so a unit with many charges or
+    many copies costs no more than one with few.
     """
     licensed = (persons.where(F.col("DRVR_LIC_TYPE_ID").isin(list(LICENSED_TYPES)))
                 .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
     speeding = (charges.where(F.col("CHARGE").contains("SPEED"))
                 .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
-                .join(licensed, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi"))
-    vehicles = units.select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID")
-    return speeding.join(vehicles, ["CRASH_ID", "UNIT_NBR"])
+                .join(licensed, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi")
+                .select("CRASH_ID", "UNIT_NBR"))
+    vehicles = units.select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID").distinct()
+    return vehicles.join(speeding, ["CRASH_ID", "UNIT_NBR"], "left_semi")
 
 
 def _semi_join_top_set(df: DataFrame, column: str, top: DataFrame, value: str, n: int) -> DataFrame:

@@ -99,11 +99,12 @@ def ethnicity_by_body_style_all(units: DataFrame, persons: DataFrame) -> DataFra
     styles = (normalize_missing(units.select("CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID"))
               .dropna().distinct())
     people = (normalize_missing(persons.select("CRASH_ID", "UNIT_NBR", "PRSN_ETHNICITY_ID"))
-              .where(F.col("PRSN_ETHNICITY_ID").isNotNull()))
+              .where(F.col("PRSN_ETHNICITY_ID").isNotNull())
+              .groupBy("CRASH_ID", "UNIT_NBR", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("_n")))
     counted = (styles.join(people, ["CRASH_ID", "UNIT_NBR"])
                .groupBy(F.col("VEH_BODY_STYL_ID").alias("body_style"),
                         F.col("PRSN_ETHNICITY_ID").alias("ethnicity"))
-               .agg(F.count(F.lit(1)).alias("person_count")))
+               .agg(F.sum("_n").cast("long").alias("person_count")))
     return nth_per_group(counted, ["body_style"], [desc("person_count"), asc("ethnicity")], 1)
 
 
@@ -219,25 +220,34 @@ def top_speeding_makes_with_ties(units: DataFrame, charges: DataFrame, persons:
     tuples; plate states ranked by rows of their join (numeric codes
     allowed), colours by unit tuples; the licensed drivers' keys; then
     distinct units per make for speeding charges inside both top sets.
-    The top sets can hold ties, so their size is not bounded by n; the
-    semi joins are left to adaptive execution, which broadcasts them only
-    when their measured size is small.
+    The join of unit and charge tuples is only ever counted, never formed:
+    per key, unit tuples times charge tuples. The top sets can hold ties,
+    so their size is not bounded by n; the semi joins are left to adaptive
+    execution, which broadcasts them only when their measured size is small.
     """
     c = (normalize_missing(charges.select("CRASH_ID", "UNIT_NBR", "CHARGE", "PRSN_NBR"))
          .dropna().distinct())
     u = (normalize_missing(units.select("CRASH_ID", "UNIT_NBR", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
                                         "VEH_MAKE_ID"))
          .dropna().distinct())
-    uc = u.join(c, ["CRASH_ID", "UNIT_NBR"])
-    states = rank_within(uc.groupBy(F.col("VEH_LIC_STATE_ID").alias("_state"))
-                         .agg(F.count(F.lit(1)).alias("_n")), [desc("_n")], n_states).select("_state")
+    # Rows of the (units x charges) join per plate state, without forming it:
+    # per unit key, unit tuples of the state times charge tuples of the key.
+    charges_per_key = c.groupBy("CRASH_ID", "UNIT_NBR").agg(F.count(F.lit(1)).alias("_c"))
+    units_per_key = (u.groupBy("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
+                     .agg(F.count(F.lit(1)).alias("_u")))
+    state_rows = (units_per_key.join(charges_per_key, ["CRASH_ID", "UNIT_NBR"])
+                  .groupBy(F.col("VEH_LIC_STATE_ID").alias("_state"))
+                  .agg(F.sum(F.col("_u") * F.col("_c")).alias("_n")))
+    states = rank_within(state_rows, [desc("_n")], n_states).select("_state")
     colours = rank_within(u.groupBy(F.col("VEH_COLOR_ID").alias("_colour"))
                           .agg(F.count(F.lit(1)).alias("_n")), [desc("_n")], n_colours).select("_colour")
     licensed = (normalize_missing(persons.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "DRVR_LIC_TYPE_ID"))
                 .where(F.col("DRVR_LIC_TYPE_ID").isin(list(LICENSED_TYPES)))
                 .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
-    rows = (uc.where(F.col("CHARGE").contains("SPEED"))
-            .join(licensed, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi")
+    speeding_keys = (c.where(F.col("CHARGE").contains("SPEED"))
+                     .join(licensed, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi")
+                     .select("CRASH_ID", "UNIT_NBR"))
+    rows = (u.join(speeding_keys, ["CRASH_ID", "UNIT_NBR"], "left_semi")
             .join(colours, F.col("VEH_COLOR_ID") == F.col("_colour"), "left_semi")
             .join(states, F.col("VEH_LIC_STATE_ID") == F.col("_state"), "left_semi"))
     counted = (rows.groupBy(F.col("VEH_MAKE_ID").alias("make"))

@@ -25,7 +25,7 @@ def write_attempt(df: DataFrame, root: str, batch: int, files: int | None = None
 
 
 def _chosen(all_rows: DataFrame) -> DataFrame:
-    """One attempt per batch. The list has one row per micro-batch, so it is small."""
+    """One attempt per batch: one row per micro-batch, joined back without a hint."""
     return (all_rows.select("batch", "attempt").distinct()
             .groupBy("batch").agg(F.min("attempt").alias("attempt")))
 
@@ -33,7 +33,7 @@ def _chosen(all_rows: DataFrame) -> DataFrame:
 def read_committed(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every batch written under ``root``, one attempt each."""
     rows = spark.read.parquet(root)
-    return rows.join(F.broadcast(_chosen(rows)), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    return rows.join(_chosen(rows), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def read_newest(spark: SparkSession, root: str) -> DataFrame:
