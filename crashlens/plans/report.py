@@ -16,9 +16,10 @@ last.
 ``crash_report_with_ties`` is the exploratory version: missing-value tokens
 become NULL first and every cut-off keeps ties.
 
-Run as a job::
+Run as a job (ship the package with ``--py-files``)::
 
-    spark-submit -m crashlens.plans.report --manifest tables.yaml --out /shared/report
+    spark-submit --py-files crashlens.zip crashlens/plans/report.py \
+        --manifest tables.yaml --out /shared/report
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def crash_report(tables: CrashTables) -> DataFrame:
 
 
 def crash_report_with_ties(tables: CrashTables) -> DataFrame:
-    """The eight answers of the exploratory script, on token-normalised tables."""
+    """The eight exploratory answers, on token-normalised tables."""
     t = tables.map(normalize_missing)
     u, p, c, d = t.units, t.primary_person, t.charges, t.damages
     pairs = V.insured_no_damage_pair_counts(u, d)

@@ -172,13 +172,15 @@ def start_offence_states(charges: DataFrame, units: DataFrame, out_root: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Distinct citations per non-numeric plate state as charge rows arrive.
 
-    Charges meet the complete units table; (state, crash, unit, citation)
-    tuples are de-duplicated in state and counted when none is NULL, so a
+    Charges meet the distinct (crash, unit, plate state) tuples of the
+    complete units table, so repeated unit rows never multiply a charge;
+    (state, crash, unit, citation) tuples are de-duplicated in state and counted when none is NULL, so a
     state whose citations are all NULL keeps a count of 0.
     """
+    states = (units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
+              .where(~is_numeric_code(F.col("VEH_LIC_STATE_ID"))).distinct())
     joined = (charges.select("CRASH_ID", "UNIT_NBR", "CITATION_NBR")
-              .join(units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID"), ["CRASH_ID", "UNIT_NBR"])
-              .where(~is_numeric_code(F.col("VEH_LIC_STATE_ID")))
+              .join(states, ["CRASH_ID", "UNIT_NBR"])
               .select(F.col("VEH_LIC_STATE_ID").alias("state"), "CRASH_ID", "UNIT_NBR", "CITATION_NBR")
               .dropDuplicates())
     complete = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull() & F.col("CITATION_NBR").isNotNull()
