@@ -16,14 +16,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings for large clusters: start with many shuffle partitions and let
+# adaptive execution merge them to ~256 MiB each, read files in 256 MiB
+# splits, and keep streaming state in RocksDB (spills to local disk,
+# snapshots to the checkpoint folder) instead of executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "crashlens", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
     """Create (or reuse) a session with settings that suit the crash jobs.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time and splits skewed join partitions; the session time zone is
     UTC so that timestamps print the way the feed delivers them. All day
     arithmetic in the library is independent of the session time zone.
+    ``cluster=True`` adds :data:`CLUSTER_SETTINGS`; ``conf`` overrides both.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +49,8 @@ def build_session(app_name: str = "crashlens", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
+    if cluster:
+        settings.update(CLUSTER_SETTINGS)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
