@@ -8,9 +8,10 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approximate as X
 from crashlens.plans import breakdowns as B
 from crashlens.plans import quality as Q
+from crashlens.plans import licences as L
 from crashlens.plans import variants as V
 
-RUNNERS = [getattr(m, n) for m in (A, V, B, X, Q) for n in dir(m)
+RUNNERS = [getattr(m, n) for m in (A, V, B, X, Q, L) for n in dir(m)
            if n.startswith("run_") and n not in ("run_quarantine_invalid_units", "run_dedup_units_table")]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
