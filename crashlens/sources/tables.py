@@ -25,12 +25,14 @@ class CrashTables:
     """
 
     def __init__(self, spark: SparkSession | None = None, folder: str | None = None,
-                 **frames: DataFrame):
+                 _parent: CrashTables | None = None, _transform=None, **frames: DataFrame):
         unknown = set(frames) - set(TABLES)
         if unknown:
             raise ValueError(f"unknown crash tables: {sorted(unknown)}")
         self._spark = spark
         self._folder = folder
+        self._parent = _parent
+        self._transform = _transform
         self._frames: dict[str, DataFrame] = dict(frames)
 
     @classmethod
@@ -41,9 +43,12 @@ class CrashTables:
         if name not in self._frames:
             if name not in TABLES:
                 raise ValueError(f"unknown crash table {name!r}")
-            if self._folder is None:
+            if self._parent is not None:
+                self._frames[name] = self._transform(self._parent.table(name))
+            elif self._folder is None:
                 raise ValueError(f"crash table {name!r} was not supplied")
-            self._frames[name] = read_table(self._spark, self._folder, name)
+            else:
+                self._frames[name] = read_table(self._spark, self._folder, name)
         return self._frames[name]
 
     def persist(self, names=None, level=None) -> CrashTables:
@@ -68,15 +73,7 @@ class CrashTables:
 
     def map(self, fn) -> CrashTables:
         """A bundle whose tables are ``fn(table)``, applied lazily on use."""
-        parent = self
-
-        class _Mapped(CrashTables):
-            def table(self, name: str) -> DataFrame:
-                if name not in self._frames:
-                    self._frames[name] = fn(parent.table(name))
-                return self._frames[name]
-
-        return _Mapped()
+        return CrashTables(self._spark, None, _parent=self, _transform=fn)
 
     @property
     def units(self) -> DataFrame:

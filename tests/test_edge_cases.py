@@ -161,3 +161,16 @@ def test_pair_rows_spread_for_a_hot_crash(spark):
     out = V.insured_no_damage_crash_ids(units, damages)
     assert out.count() == 12_000
     assert out.agg(F.countDistinct("crash_id")).first()[0] == 1
+
+
+def test_row_order_and_partitioning_change_nothing(spark, sf0001):
+    from crashlens.sources.tables import CrashTables
+    from crashlens.plans import breakdowns as B
+
+    plain = CrashTables.from_folder(spark, sf0001)
+    shuffled = plain.map(lambda df: df.repartition(13).sortWithinPartitions(F.rand(7)))
+    for fn in (lambda t: A.top_speeding_makes(t.charges, t.units, t.primary_person),
+               lambda t: V.top_speeding_makes_with_ties(t.units, t.charges, t.primary_person),
+               lambda t: B.latest_unit_versions(t.units),
+               lambda t: A.ethnicity_by_body_style(t.units, t.primary_person)):
+        assert sorted(fn(plain).collect()) == sorted(fn(shuffled).collect())

@@ -45,21 +45,21 @@ def test_normalize_missing_is_exact(spark):
 
 
 def test_utc_days_ignore_session_time_zone(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 30), dt.date(2024, 1, 30))],
-                               "ts timestamp, d date")
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for tz in ("UTC", "America/Chicago", "Asia/Tokyo"):
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
-            frame = spark.createDataFrame([(1,)], "k int").select(
-                F.lit(dt.datetime(2024, 3, 1, 23, 30)).alias("ts"), F.lit(dt.date(2024, 1, 30)).alias("d"))
             spark.conf.set("spark.sql.session.timeZone", tz)
-            row = frame.select(utc_date(F.col("ts")).alias("day"), lag_days(F.col("ts"), F.col("d")).alias("lag")).first()
-            assert row.day == dt.date(2024, 3, 1)
-            assert abs(row.lag - (31 + 23.5 / 24)) < 1e-9
+            # 2024-03-01 23:30 UTC, written as epoch microseconds so the
+            # instant does not depend on the session zone.
+            micros = int(dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+            row = (spark.range(1)
+                   .select(F.timestamp_micros(F.lit(micros)).alias("ts"), F.lit(dt.date(2024, 1, 30)).alias("d"))
+                   .select(utc_date(F.col("ts")).alias("day"), lag_days(F.col("ts"), F.col("d")).alias("lag"))
+                   .first())
+            assert row.day == dt.date(2024, 3, 1), tz
+            assert abs(row.lag - (31 + 23.5 / 24)) < 1e-9, tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert df.count() == 1
 
 
 def test_latest_version_rules(spark):
