@@ -40,28 +40,36 @@ def _q(name: str) -> Column:
 
 # ---------------------------------------------------------------- duplicates
 
-def duplicate_check(df: DataFrame, table: str, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """Total, distinct and surplus rows of one table, by whole row or by ``keys``.
-
-    Distinct values compare NULL equal to NULL. One shuffle: rows are
-    grouped by the checked columns (each task first merges its own copies),
-    then a single-row sum.
-    """
-    cols = list(keys) if keys else list(df.columns)
-    groups = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+def _summarise(groups: DataFrame, table: str, key_columns: str) -> DataFrame:
     return groups.agg(
         F.lit(table).alias("table_name"),
-        F.lit(",".join(keys) if keys else "*").alias("key_columns"),
+        F.lit(key_columns).alias("key_columns"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_count"),
     ).withColumn("surplus_rows", F.col("total_rows") - F.col("distinct_count"))
 
 
+def duplicate_checks(df: DataFrame, table: str, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """Total, distinct and surplus rows of one table by whole row, and by ``keys`` if given.
+
+    Distinct values compare NULL equal to NULL. One shuffle of the table:
+    rows are grouped by every column (each task first merges its own
+    copies); the key check regroups those distinct rows by the key, which
+    gives the same distinct keys as the raw rows, so the table is read and
+    shuffled once for both checks.
+    """
+    groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    checks = _summarise(groups, table, "*")
+    if keys:
+        by_key = groups.groupBy(*[_q(k) for k in keys]).agg(F.sum("_n").alias("_n"))
+        checks = checks.unionByName(_summarise(by_key, table, ",".join(keys)))
+    return checks
+
+
 def duplicate_profile(tables: CrashTables) -> DataFrame:
     """Whole-row checks of the six tables plus the nominal keys of units and people."""
-    checks = [duplicate_check(tables.table(t), t) for t in TABLES]
-    checks += [duplicate_check(tables.table(t), t, k) for t, k in NOMINAL_KEYS.items()]
-    return reduce(DataFrame.unionByName, checks)
+    return reduce(DataFrame.unionByName,
+                  [duplicate_checks(tables.table(t), t, NOMINAL_KEYS.get(t)) for t in TABLES])
 
 
 DUPLICATE_PROFILE_SQL = " UNION ALL ".join(
