@@ -12,9 +12,9 @@ writes its answer to a table under ``out_root``:
   the answer table (``crashlens.streaming.sinks``: write-once folders, the
   newest version is the answer). A replayed micro-batch writes the same
   rows again as another attempt of the same version.
-* The current-version table applies each micro-batch to the keyed target
-  with the batch merge (``crashlens.plans.merge``), recording the
-  micro-batch id so a replayed micro-batch is not applied twice.
+* The current-version table writes each micro-batch's winners per key as a
+  small change set and folds them into periodic snapshots; readers fold the
+  newest snapshot with the changes since.
 
 Exact distinct counts need state for every distinct (group, crash) pair;
 on a cluster that state belongs in the RocksDB state store
@@ -40,8 +40,9 @@ from crashlens.functions.codes import is_numeric_code
 from crashlens.functions.text import contains_any
 from crashlens.functions.time import MICROS_PER_DAY, day_start_micros
 from crashlens.operators.ranking import asc, desc, top_n
-from crashlens.plans import merge
+from crashlens.operators.versions import latest_versions
 from crashlens.plans.report import crash_report
+from crashlens.schema import UNIT_KEY
 from crashlens.streaming import sinks
 from crashlens.sources.tables import CrashTables
 
@@ -98,30 +99,51 @@ def read_dedup_units(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current versions
 
-def start_latest_units(units: DataFrame, out_root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert every micro-batch into the keyed target under ``<out_root>/target``.
-
-    The micro-batch id is the commit number: a micro-batch already recorded
-    by the target's progress log (a replay after a failure) is skipped.
+def start_latest_units(units: DataFrame, out_root: str, trigger: dict | None = None,
+                       compact_every: int = 20) -> StreamingQuery:
+    """Keep the current version of every unit, keyed by crash and unit.
+
+    The rule (greatest LOAD_TS, then the smallest row) picks a maximum, so it
+    can be applied in any grouping: each micro-batch writes only its own
+    winners per key to ``<out_root>/changes`` (no state store, work bounded
+    by the micro-batch), and every ``compact_every`` micro-batches the newest
+    snapshot and the changes since are folded into a new snapshot under
+    ``<out_root>/snapshots``. Readers (:func:`read_latest_units`) fold the
+    newest snapshot with the changes after it. Both folders are write-once;
+    a replayed micro-batch writes another attempt that readers ignore.
     """
-    target = f"{out_root}/target"
+    changes = f"{out_root}/changes"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        done = merge.last_commit(spark, target)
-        commit = 0 if done is None else done[0]
-        if epoch + 1 <= commit:
-            return
-        tagged = batch.withColumn("_batch", F.lit(epoch))
-        snapshot = merge.apply_batches(tagged, "_batch", [epoch], target, epoch + 1,
-                                       None if done is None else done[2])
-        merge.record_commit(spark, target, epoch + 1, epoch, snapshot)
+        sinks.write_attempt(latest_versions(batch, UNIT_KEY, "LOAD_TS"), changes, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact_latest_units(batch.sparkSession, out_root)
 
     return _start(units, f"{out_root}/_checkpoint", "append", trigger, batch=apply)
 
 
+def _latest_with_upto(spark: SparkSession, out_root: str) -> tuple[DataFrame, int | None]:
+    changes = sinks.read_committed(spark, f"{out_root}/changes", keep_batch=True)
+    upto = sinks.newest_batch(spark, f"{out_root}/changes")
+    snapshot_at = sinks.newest_batch(spark, f"{out_root}/snapshots")
+    if snapshot_at is None:
+        rows = changes.drop("batch")
+    else:
+        since = changes.where(F.col("batch") > snapshot_at).drop("batch")
+        rows = sinks.read_newest(spark, f"{out_root}/snapshots").unionByName(since)
+    return latest_versions(rows, UNIT_KEY, "LOAD_TS"), upto
+
+
+def compact_latest_units(spark: SparkSession, out_root: str) -> None:
+    """Fold the newest snapshot and the changes since into a new snapshot."""
+    current, upto = _latest_with_upto(spark, out_root)
+    if upto is not None:
+        sinks.write_attempt(current, f"{out_root}/snapshots", upto)
+
+
 def read_latest_units(spark: SparkSession, out_root: str) -> DataFrame:
-    return merge.read_target(spark, f"{out_root}/target")
+    """The current version of every unit seen so far."""
+    return _latest_with_upto(spark, out_root)[0]
 
 
 # ---------------------------------------------------------------- grouped answers

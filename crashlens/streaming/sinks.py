@@ -30,10 +30,19 @@ def _chosen(all_rows: DataFrame) -> DataFrame:
             .groupBy("batch").agg(F.min("attempt").alias("attempt")))
 
 
-def read_committed(spark: SparkSession, root: str) -> DataFrame:
+def read_committed(spark: SparkSession, root: str, keep_batch: bool = False) -> DataFrame:
     """Rows of every batch written under ``root``, one attempt each."""
     rows = spark.read.parquet(root)
-    return rows.join(_chosen(rows), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    chosen = rows.join(_chosen(rows), ["batch", "attempt"], "left_semi").drop("attempt")
+    return chosen if keep_batch else chosen.drop("batch")
+
+
+def newest_batch(spark: SparkSession, root: str) -> int | None:
+    """The id of the newest batch written under ``root``, or None when there is none."""
+    try:
+        return spark.read.parquet(root).agg(F.max("batch")).first()[0]
+    except Exception:
+        return None
 
 
 def read_newest(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,15 @@ def test_stream_answers_across_restart(spark, tmp_path):
              for r in jobs.read_daily_crash_counts(spark, outs["daily"]).collect()}
     assert daily == {DAY: (3, 5, 2)}
     assert jobs.read_late_units(spark, outs["daily"]).count() == 2
+
+
+def test_latest_units_with_compaction(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "latest")
+    for part in (SLICES[:2], SLICES[2:]):
+        for rows in part:
+            land(spark, landing, rows)
+        jobs.await_all([jobs.start_latest_units(feed(spark, landing), out, {"availableNow": True},
+                                                compact_every=2)])
+    units = spark.createDataFrame([r for s in SLICES for r in s], UNITS_SCHEMA)
+    assert sorted(jobs.read_latest_units(spark, out).collect()) == sorted(B.latest_unit_versions(units).collect())
+    assert spark.read.parquet(out + "/snapshots").select("batch").distinct().count() >= 1
