@@ -95,7 +95,7 @@ def record_commit(spark: SparkSession, target_root: str, commit: int, last_batch
     ])
     row = [(None if last_batch is None else str(last_batch), last_batch is None, snapshot)]
     (spark.createDataFrame(row, schema).coalesce(1).write.mode("errorifexists")
-     .parquet(f"{target_root}/{PROGRESS}/commit={commit}/attempt={uuid.uuid4().hex}"))
+     .parquet(f"{target_root}/{PROGRESS}/commit={commit}/attempt=a{uuid.uuid4().hex}"))
 
 
 def _sort_key(batch_id):

@@ -1,6 +1,7 @@
 """Write-once table folders for micro-batch outputs.
 
-Each write goes to a folder of its own, ``<root>/batch=<id>/attempt=<uuid>``,
+Each write goes to a folder of its own, ``<root>/batch=<id>/attempt=a<uuid>``
+(the letter keeps partition discovery from reading an attempt id as a number),
 and nothing is ever overwritten or deleted. A micro-batch replayed after a
 failure writes a second attempt holding the same rows; readers take one
 attempt per batch (the smallest attempt id), so replays never double rows.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 def write_attempt(df: DataFrame, root: str, batch: int, files: int | None = None) -> str:
     """Write ``df`` as one attempt of ``batch`` under ``root``; returns its folder."""
-    path = f"{root}/batch={batch}/attempt={uuid.uuid4().hex}"
+    path = f"{root}/batch={batch}/attempt=a{uuid.uuid4().hex}"
     out = df.coalesce(files) if files else df
     out.write.mode("errorifexists").parquet(path)
     return path
