@@ -309,9 +309,12 @@ def citations_per_state(charges: DataFrame, units: DataFrame) -> DataFrame:
     citations = charges.select("CRASH_ID", "UNIT_NBR", "CITATION_NBR").distinct()
     states = (units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
               .where(~is_numeric_code(F.col("VEH_LIC_STATE_ID"))).distinct())
+    # Distinct (crash, unit, citation) joined to distinct (crash, unit, state)
+    # gives each (state, crash, unit, citation) once, and the equi-join keeps
+    # no NULL crash or unit: counting non-NULL citations is the distinct count.
     return (citations.join(states, ["CRASH_ID", "UNIT_NBR"])
             .groupBy(F.col("VEH_LIC_STATE_ID").alias("state"))
-            .agg(F.count_distinct("CRASH_ID", "UNIT_NBR", "CITATION_NBR").alias("citation_count")))
+            .agg(F.count("CITATION_NBR").alias("citation_count")))
 
 
 def top_offence_states(charges: DataFrame, units: DataFrame, n: int = 25) -> DataFrame:
