@@ -34,3 +34,14 @@ def test_manifest_must_list_every_table(spark, sf0001):
     del manifest["Endorse"]
     with pytest.raises(ValueError, match="Endorse"):
         R.tables_from_manifest(spark, manifest)
+
+
+def test_command_line_writes_the_report(spark, sf0001, tmp_path):
+    manifest = tmp_path / "tables.yaml"
+    entries = R.parquet_manifest(sf0001)
+    manifest.write_text("INPUT_FILENAME:\n" + "".join(f"  {k}: {v}\n" for k, v in entries.items()))
+    out = str(tmp_path / "report")
+    R.main(["--manifest", str(manifest), "--out", out])
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    expected = sorted(tuple(r) for r in R.crash_report(R.tables_from_manifest(spark, entries)).collect())
+    assert written == expected and len(written) > 8
