@@ -1,10 +1,11 @@
-"""Licence codes and alcohol shares: questions over tables the report loads but does not use.
+"""Licence codes, alcohol shares and helmet use: further questions over the crash tables.
 
 ``licence_codes_of_speeding_units`` puts the endorsement and restriction
 tables to work: for each licence code, how many units carry it and how many
 of those had a licensed driver charged with speeding. ``alcohol_share_by_make``
 normalises alcohol-related units by the size of each make, so small and
-large makes compare fairly.
+large makes compare fairly. ``helmet_use_by_injury`` sets helmet use against
+injury severity for people in motorcycle units.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import contains_any
 from crashlens.plans.analyses import licensed_speeding_units
+from crashlens.plans.breakdowns import LATEST_UNIT_VERSIONS_SQL, latest_unit_versions
 from crashlens.sources.tables import CrashTables
 
 
@@ -88,6 +90,37 @@ GROUP BY make, crash_year
 """
 
 
+def helmet_use_by_injury(units: DataFrame, persons: DataFrame, term: str = "MOTORCYCLE") -> DataFrame:
+    """People in units whose current body style contains ``term``, by helmet use and injury severity.
+
+    Units are reduced to their current versions first (a corrected body
+    style wins); people meet them through a semi join on (crash, unit), so
+    each person row counts once. ``person_rows`` counts rows (repeats
+    included), ``crash_count`` distinct crashes; NULLs form groups.
+    """
+    riders = (latest_unit_versions(units).where(F.col("VEH_BODY_STYL_ID").contains(term))
+              .select("CRASH_ID", "UNIT_NBR"))
+    return (persons.join(riders, ["CRASH_ID", "UNIT_NBR"], "left_semi")
+            .groupBy(F.col("PRSN_HELMET_ID").alias("helmet"), F.col("PRSN_INJRY_SEV_ID").alias("injury_severity"))
+            .agg(F.count(F.lit(1)).alias("person_rows"), F.count_distinct("CRASH_ID").alias("crash_count")))
+
+
+HELMET_USE_BY_INJURY_SQL = f"""
+WITH riders AS (SELECT CRASH_ID, UNIT_NBR FROM ({LATEST_UNIT_VERSIONS_SQL}) x
+                WHERE contains(VEH_BODY_STYL_ID, 'MOTORCYCLE'))
+SELECT PRSN_HELMET_ID AS helmet, PRSN_INJRY_SEV_ID AS injury_severity,
+       CAST(count(*) AS BIGINT) AS person_rows, CAST(count(DISTINCT CRASH_ID) AS BIGINT) AS crash_count
+FROM primary_person p
+WHERE EXISTS (SELECT 1 FROM riders r WHERE r.CRASH_ID = p.CRASH_ID AND r.UNIT_NBR = p.UNIT_NBR)
+GROUP BY 1, 2
+"""
+
+
+def run_helmet_use_by_injury(spark: SparkSession, folder: str) -> DataFrame:
+    t = CrashTables.from_folder(spark, folder)
+    return helmet_use_by_injury(t.units, t.primary_person)
+
+
 def run_licence_codes_of_speeding_units(spark: SparkSession, folder: str) -> DataFrame:
     t = CrashTables.from_folder(spark, folder)
     return licence_codes_of_speeding_units(t.units, t.primary_person, t.charges, t.endorsements, t.restrictions)

@@ -10,6 +10,7 @@ from tests.oracle import assert_same
 CASES = [
     (L.run_licence_codes_of_speeding_units, L.LICENCE_CODES_OF_SPEEDING_UNITS_SQL),
     (L.run_alcohol_share_by_make, L.ALCOHOL_SHARE_BY_MAKE_SQL),
+    (L.run_helmet_use_by_injury, L.HELMET_USE_BY_INJURY_SQL),
 ]
 
 
