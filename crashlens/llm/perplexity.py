@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,8 +92,12 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     every = stored(every, "run_counts")
 
     times = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
-    share = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
-    discount = lambda i: F.coalesce(F.greatest(F.lit(0.0), i - (i + 1) * share * F.col(f"n{i + 1}") / F.nullif(f"n{i}", F.lit(0))), F.lit(0.0))
+    share = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
+
+    def discount(i: int) -> Column:  # nothing is taken from counts that do not occur
+        left = i - (i + 1) * share * F.try_divide(f"n{i + 1}", f"n{i}")
+        return F.coalesce(F.greatest(F.lit(0.0), left), F.lit(0.0))
+
     discounts = every.groupBy("lang", "size").agg(*times).select("lang", "size", *(discount(i).alias(f"d{i}") for i in (1, 2, 3)))
     reduced = (every.join(discounts, ["lang", "size"])
                .withColumn("less", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))

@@ -90,9 +90,9 @@ def template_purity(paths: DataFrame) -> DataFrame:
     """
     sums = [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")]
     branches = paths.groupBy("host", "parent", "template").agg(*sums)
-    parents = branches.groupBy("host", "parent").agg((F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0))).alias("share"))
-    error = F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("labelled"))
-    similar = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.nullif("labelled", F.lit(0)) - F.col("share")) <= SIMILAR_Z * error)
+    parents = branches.groupBy("host", "parent").agg(F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("share"))
+    error = F.sqrt(F.try_divide(F.col("share") * (1 - F.col("share")), F.col("labelled")))
+    similar = F.abs(F.try_divide("blocked", "labelled") - F.col("share")) <= SIMILAR_Z * error  # NULL without labels
     merged = branches.join(parents, ["host", "parent"]).withColumn(
         "branch", F.when(similar, F.lit("")).otherwise(F.col("template"))).drop("share")
     pooled = merged.groupBy("host", "parent", "branch").agg(*sums)
