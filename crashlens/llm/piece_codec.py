@@ -154,6 +154,8 @@ class PieceCodec(dict):
         self.byte_ids = {int(model.id_to_piece(i)[3:-1], 16): i for i in every if model.is_byte(i)}
         self.search = PieceSearch(pieces, self.byte_ids, merges)
         self.normalize = model.normalize
+        self.neighbours = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
+        self.endings = lru_cache(maxsize=50_000)(lambda part: array("i", self.search.ids(part)).tobytes())
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.surface = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
         for value, i in self.byte_ids.items():
@@ -161,9 +163,17 @@ class PieceCodec(dict):
         self.added_space = model.normalize("a").startswith(SPACE)
 
     def __missing__(self, word: str) -> bytes:
+        """Ids of a new word. No piece has the characters on both sides of a cut, so every path passes there."""
+        text = SPACE + word
+        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.neighbours]
+        if cuts and cuts[0] > 1:
+            parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+            ids = self[text[1:cuts[0]]] + b"".join(map(self.endings, parts))
+        else:
+            ids = array("i", self.search.ids(text)).tobytes()
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[word] = ids = array("i", self.search.ids(SPACE + word)).tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
