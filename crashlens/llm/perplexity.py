@@ -33,7 +33,7 @@ ORDER = 5
 SYMBOL_BITS = 12
 KEEP_QUANTILE = 0.99
 HELD_OUT_IN = 5
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 96 << 20
 BROADCAST_ROWS = 2_000_000  # labels beyond this are joined by a shuffle
 COUNT_CHARS = 4 << 20
 
@@ -82,7 +82,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     others; for a negative one, the weight that shorter runs have after a
     context, for runs of that size.
     """
-    orders = [counts.withColumn("size", F.lit(ORDER))]
+    orders = [stored(counts, "longest_runs").withColumn("size", F.lit(ORDER))]
     for size in range(ORDER - 1, 0, -1):  # how many different symbols precede each shorter run
         shorter = F.col("run").bitwiseAND(F.lit((1 << SYMBOL_BITS * size) - 1)).alias("run")
         orders.append(orders[-1].groupBy("lang", shorter).agg(F.count(F.lit(1)).alias("n")).withColumn("size", F.lit(size)))
@@ -118,7 +118,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     model = contexts.select("lang", (-F.col("size")).alias("size"), F.col("context").alias("run"), F.col("weight").alias("value"))
     for level in levels:
         model = model.unionByName(level)
-    return stored(model, "run_model")
+    return stored(model.withColumn("value", F.col("value").cast("float")), "run_model")
 
 
 class RunModel:

@@ -43,7 +43,7 @@ def test_model_against_formulas(spark):
     found = model.probability(runs)
     for run, value in zip(runs, found):
         expected = plain_probability(texts, [int(run) >> perplexity.SYMBOL_BITS * i & 4095 for i in reversed(range(perplexity.ORDER))])
-        assert abs(value - expected) < 1e-12
+        assert abs(value - expected) < 1e-6 * expected
 
 
 def test_classifier_on_held_out_labels(spark, sf001):
