@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A numeric code: optional sign, digits, optionally a point and digits,
 # surrounded by optional white space.
 NUMERIC_CODE = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
-FIVE_DIGIT = r"^[0-9]{5}$"
-ZIP_PLUS_FOUR = r"^[0-9]{5}-[0-9]{4}$"
+FIVE_DIGIT = r"^[0-9]{5}\z"
+ZIP_PLUS_FOUR = r"^[0-9]{5}-[0-9]{4}\z"
 PADDED_ZIP = r"^\s*([0-9]{5}|[0-9]{5}-[0-9]{4})\s*$"
 
 

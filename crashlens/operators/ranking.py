@@ -1,10 +1,10 @@
 """Ranking operators: top-n, top-n with ties, rank bands and n-th per group.
 
-All of them rank rows that are already aggregated. A global ranking runs in
-one task, so each filter below is written as ``rank <= k`` or
-``row_number <= k``: Spark then trims every input partition to its own top
-``k`` (``WindowGroupLimit``) before the single-partition exchange, and only
-a few rows per partition travel, however large the input.
+``top_n`` sorts and cuts first and numbers only what is left. The others rank
+in one task and are meant for rows that are already aggregated: their filters
+are written as ``rank <= k``, for which Spark trims every input partition to
+its own top ``k`` first, up to the k that
+``spark.sql.optimizer.windowGroupLimitThreshold`` allows (1,000 by default).
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def top_n(df: DataFrame, order: OrderSpec, n: int, position: str = "position") -
     if n <= 0:
         return df.withColumn(position, F.lit(None).cast("int")).limit(0)
     w = Window.orderBy(*order)
-    return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= n)
+    return df.orderBy(*order).limit(n).withColumn(position, F.row_number().over(w))
 
 
 def rank_within(df: DataFrame, order: OrderSpec, k: int, partition_by: Sequence[str] = (),

@@ -34,10 +34,6 @@ from crashlens.schema import (
 )
 from crashlens.sources.tables import CrashTables
 
-# A top set up to this size is broadcast to the join; its size is bounded by
-# the requested n. Larger requests leave the choice to adaptive execution.
-BROADCAST_TOP_SET_LIMIT = 100_000
-
 # DuckDB test for a numeric plate-state code (see functions.codes).
 NUMERIC_CODE_DUCKDB = (
     "(coalesce(regexp_matches({c}, '^\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*$'), false) "
@@ -363,10 +359,8 @@ def licensed_speeding_units(charges: DataFrame, units: DataFrame, persons: DataF
     return vehicles.join(speeding, ["CRASH_ID", "UNIT_NBR"], "left_semi")
 
 
-def _semi_join_top_set(df: DataFrame, column: str, top: DataFrame, value: str, n: int) -> DataFrame:
+def _semi_join_top_set(df: DataFrame, column: str, top: DataFrame, value: str) -> DataFrame:
     keep = top.select(F.col(value).alias("_top_value")).where(F.col("_top_value").isNotNull())
-    if n <= BROADCAST_TOP_SET_LIMIT:
-        keep = F.broadcast(keep)
     return df.join(keep, F.col(column) == F.col("_top_value"), "left_semi")
 
 
@@ -377,12 +371,11 @@ def top_speeding_makes(charges: DataFrame, units: DataFrame, persons: DataFrame,
     Only units whose colour is among ``top_colours(n_colours)`` over all
     units and whose plate state is among ``top_offence_states(n_states)``
     over all charges count. One lazy plan: the two top sets (at most n rows
-    each) are broadcast into semi joins instead of being collected.
+    each) are semi-joined instead of being collected.
     """
     rows = licensed_speeding_units(charges, units, persons)
-    rows = _semi_join_top_set(rows, "VEH_COLOR_ID", top_colours(units, n_colours), "colour", n_colours)
-    rows = _semi_join_top_set(rows, "VEH_LIC_STATE_ID", top_offence_states(charges, units, n_states),
-                              "state", n_states)
+    rows = _semi_join_top_set(rows, "VEH_COLOR_ID", top_colours(units, n_colours), "colour")
+    rows = _semi_join_top_set(rows, "VEH_LIC_STATE_ID", top_offence_states(charges, units, n_states), "state")
     counted = (rows.groupBy(F.col("VEH_MAKE_ID").alias("make"))
                .agg(F.count_distinct("CRASH_ID", "UNIT_NBR").alias("unit_count")))
     return top_n(counted, [desc("unit_count"), asc("make")], n_makes)

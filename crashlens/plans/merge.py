@@ -10,7 +10,7 @@ Layout under ``target_root``:
 
 * ``snapshot-<commit>-<run>/`` - the whole target after a commit (parquet).
 * ``_progress/commit=<commit>/attempt=<id>/`` - one small row per finished
-  commit: the last batch it applied and its snapshot folder.
+  commit: the batches it applied, with their row counts, and its snapshot folder.
 
 Nothing is overwritten or deleted: every write goes to a new folder.
 
@@ -25,9 +25,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.operators.versions import latest_versions
 from crashlens.schema import UNIT_KEY
@@ -35,19 +35,29 @@ from crashlens.schema import UNIT_KEY
 PROGRESS = "_progress"
 
 
-def _progress(spark: SparkSession, target_root: str) -> DataFrame | None:
+PROGRESS_SCHEMA = ("last_batch string, null_batch boolean, snapshot string, "
+                   "applied array<struct<batch: string, rows: long>>, commit int, attempt string")
+
+
+def _progress(spark: SparkSession, target_root: str) -> DataFrame:
+    """Finished commits; none when the target does not exist yet. Any other error is raised."""
     try:
-        return spark.read.parquet(f"{target_root}/{PROGRESS}")
-    except Exception:
-        return None
+        return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{target_root}/{PROGRESS}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+
+
+def applied_rows(spark: SparkSession, target_root: str) -> dict[str | None, int]:
+    """How many rows each batch had when it was last applied."""
+    applied = _progress(spark, target_root).select("commit", F.explode("applied").alias("a"))
+    return dict(applied.groupBy("a.batch").agg(F.max_by("a.rows", "commit")).collect())
 
 
 def last_commit(spark: SparkSession, target_root: str) -> tuple[int, str | None, str | None, bool] | None:
     """``(commit, last_batch, snapshot, last_is_null_batch)`` of the newest finished commit, if any."""
-    progress = _progress(spark, target_root)
-    if progress is None:
-        return None
-    row = (progress.orderBy(F.col("commit").desc(), F.col("attempt"))
+    row = (_progress(spark, target_root).orderBy(F.col("commit").desc(), F.col("attempt"))
            .select("commit", "last_batch", "snapshot", "null_batch").first())
     return None if row is None else (row["commit"], row["last_batch"], row["snapshot"], row["null_batch"])
 
@@ -86,15 +96,11 @@ def apply_batches(batches: DataFrame, batch_col: str, batch_ids: Sequence, targe
     return snapshot
 
 
-def record_commit(spark: SparkSession, target_root: str, commit: int, last_batch, snapshot: str) -> None:
-    """Record a finished commit: its last batch and its snapshot folder."""
-    schema = T.StructType([
-        T.StructField("last_batch", T.StringType(), True),
-        T.StructField("null_batch", T.BooleanType(), False),
-        T.StructField("snapshot", T.StringType(), False),
-    ])
-    row = [(None if last_batch is None else str(last_batch), last_batch is None, snapshot)]
-    (spark.createDataFrame(row, schema).coalesce(1).write.mode("errorifexists")
+def record_commit(spark: SparkSession, target_root: str, commit: int, batches: dict, snapshot: str) -> None:
+    """Record a finished commit: its batches, in order, with their row counts, and its snapshot folder."""
+    names = [None if b is None else str(b) for b in batches]
+    row = [(names[-1], names[-1] is None, snapshot, list(zip(names, batches.values())))]
+    (spark.createDataFrame(row, PROGRESS_SCHEMA.split(", commit")[0]).coalesce(1).write.mode("errorifexists")
      .parquet(f"{target_root}/{PROGRESS}/commit={commit}/attempt=a{uuid.uuid4().hex}"))
 
 
@@ -104,39 +110,31 @@ def _sort_key(batch_id):
 
 def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
                   batches_per_commit: int | None = None, max_commits: int | None = None) -> DataFrame:
-    """Apply every batch not yet applied, in batch order, and return the target.
+    """Apply every batch that is new or has grown, in batch order, and return the target.
 
     ``batches`` holds unit rows with a ``batch_col`` (for example the load
-    date); the NULL batch sorts first. Batches already covered by a
-    finished commit are skipped, so re-running after a stop resumes from the
-    first unfinished batch. ``batches_per_commit`` groups consecutive
-    batches into one Spark job (default: all pending batches in one);
-    ``max_commits`` stops early, as a scheduler's time budget would.
-
-    Only the distinct batch ids reach the driver, never rows.
+    date); the NULL batch sorts first. A batch that a finished commit applied
+    with as many rows as it has now is skipped, so re-running after a stop
+    resumes from the first unfinished batch, and rows that arrive later for an
+    earlier batch are applied with it again, which is harmless.
+    ``batches_per_commit`` groups consecutive batches into one Spark job
+    (default: all pending batches in one); ``max_commits`` stops early, as a
+    scheduler's time budget would.
+
+    Only the batch ids and their row counts reach the driver.
     """
     spark = batches.sparkSession
-    pending = batches.select(batch_col).distinct()
+    known = applied_rows(spark, target_root)
+    counts = dict(batches.groupBy(batch_col).count().collect())
+    pending = [b for b in sorted(counts, key=_sort_key) if known.get(None if b is None else str(b)) != counts[b]]
     done = last_commit(spark, target_root)
-    commit, snapshot = 0, None
-    if done is not None:
-        commit, last, snapshot, last_null = done
-        col = F.col(batch_col)
-        if last_null:
-            pending = pending.where(col.isNotNull())
-        else:
-            pending = pending.where(col > F.lit(last).cast(batches.schema[batch_col].dataType))
-    ids = sorted((r[0] for r in pending.collect()), key=_sort_key)
-    step = batches_per_commit or max(len(ids), 1)
-    made = 0
-    for start in range(0, len(ids), step):
-        if max_commits is not None and made >= max_commits:
-            break
-        chunk = ids[start:start + step]
+    commit, snapshot = (0, None) if done is None else (done[0], done[2])
+    step = batches_per_commit or max(len(pending), 1)
+    for start in range(0, len(pending), step)[:max_commits]:
+        chunk = pending[start:start + step]
         commit += 1
         snapshot = apply_batches(batches, batch_col, chunk, target_root, commit, snapshot)
-        record_commit(spark, target_root, commit, chunk[-1], snapshot)
-        made += 1
+        record_commit(spark, target_root, commit, {b: counts[b] for b in chunk}, snapshot)
     if snapshot is None:
         raise ValueError("there were no batches to apply and no earlier commit")
     return spark.read.parquet(snapshot)

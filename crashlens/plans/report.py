@@ -28,16 +28,19 @@ import argparse
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalize_missing
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V
 from crashlens.schema import MANIFEST_NAMES, TABLES
+from crashlens.session import work_path
 from crashlens.sources.manifest import load_manifest_tables, read_manifest
 from crashlens.sources.tables import CrashTables
 
+PRINTED_ROWS = 200
+UNUSED_NAMES = ("Endorse", "Restrict")
 REPORT_COLUMNS = ("analysis", "position", "label", "detail", "value")
 
 
@@ -50,18 +53,42 @@ def answer(name: str, df: DataFrame, value: str, label: str | None = None,
                      text(detail).alias("detail"), F.col(value).cast("long").alias("value"))
 
 
+def row_order() -> list[Column]:
+    return [F.desc_nulls_last("value"), F.asc_nulls_last("label"), F.asc_nulls_last("detail")]
+
+
 def assemble(answers: list[DataFrame]) -> DataFrame:
     """Union the answers and number rows within each analysis.
 
-    Every answer is already aggregated (a handful of rows), so the window
-    over the union is cheap.
+    For answers of a handful of rows each; see :func:`assemble_large`.
     """
     rows = reduce(DataFrame.unionByName, answers)
-    w = Window.partitionBy("analysis").orderBy(
-        F.col("value").desc_nulls_last(), F.col("label").asc_nulls_last(), F.col("detail").asc_nulls_last())
+    w = Window.partitionBy("analysis").orderBy(*row_order())
     return rows.withColumn("position", F.row_number().over(w)).select(*REPORT_COLUMNS)
 
 
+def assemble_large(answers: list[DataFrame]) -> DataFrame:
+    """The same for answers that grow with the data.
+
+    The rows are dealt into ranges of their order and written with the number
+    of their range. Each range is then numbered on its own and starts after the
+    sizes of the ranges before it, so no task sees all rows of an answer.
+    """
+    rows = reduce(DataFrame.unionByName, answers)
+    spark = rows.sparkSession
+    found, ranged = work_path(spark, "report_answers"), work_path(spark, "report_ranges")
+    rows.write.parquet(found)  # choosing the ranges reads the rows once more
+    (spark.read.schema(rows.schema).parquet(found).repartitionByRange("analysis", *row_order())
+     .withColumn("part", F.spark_partition_id()).write.parquet(ranged))
+    rows = spark.read.parquet(ranged)
+    earlier = Window.partitionBy("analysis").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("analysis", "part").agg(F.count(F.lit(1)).alias("size"))
+              .select("analysis", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")))
+    own = F.row_number().over(Window.partitionBy("analysis", "part").orderBy(*row_order()))
+    return (rows.join(starts, ["analysis", "part"])
+            .withColumn("position", (own + F.col("before")).cast("int")).select(*REPORT_COLUMNS))
+
+
 def crash_report(tables: CrashTables) -> DataFrame:
     """The eight answers of the batch job with their default arguments."""
     u, p, c, d = tables.units, tables.primary_person, tables.charges, tables.damages
@@ -83,7 +110,7 @@ def crash_report_with_ties(tables: CrashTables) -> DataFrame:
     t = tables.map(normalize_missing)
     u, p, c, d = t.units, t.primary_person, t.charges, t.damages
     pairs = V.insured_no_damage_pair_counts(u, d)
-    return assemble([
+    return assemble_large([
         answer("crashes_by_gender", A.crashes_by_gender(p, "MALE"), "crash_count"),
         answer("units_by_body_style", A.units_by_body_style(u, "MOTORCYCLE"), "unit_count"),
         answer("top_states_with_ties", V.top_states_with_ties(p, "FEMALE"), "crash_count", "state"),
@@ -100,10 +127,24 @@ def crash_report_with_ties(tables: CrashTables) -> DataFrame:
 def tables_from_manifest(spark: SparkSession, manifest: str | Mapping[str, str]) -> CrashTables:
     """Load every table a manifest lists and bundle the six crash tables.
 
-    Each listed table is opened (unused ones included), so a missing or
-    unreadable file fails here with the table's name and location.
+    Every row is loaded: a CSV file is parsed once, into a typed parquet table
+    in the shared work folder that all answers then read. Parquet tables stay
+    where they are, and those that no answer reads are read through once. A
+    file that is missing or cannot be read fails here with the table's name and
+    location.
     """
-    loaded = load_manifest_tables(spark, manifest)
+    entries = read_manifest(manifest) if isinstance(manifest, str) else dict(manifest)
+    loaded = load_manifest_tables(spark, entries)
+    for name, df in loaded.items():
+        is_parquet, path = entries[name].rstrip("/").endswith(".parquet"), work_path(spark, f"loaded_{name}")
+        try:
+            if not is_parquet:
+                df.write.parquet(path)
+                loaded[name] = spark.read.parquet(path)
+            elif name in UNUSED_NAMES:
+                df.write.format("noop").mode("overwrite").save()
+        except Exception as exc:
+            raise ValueError(f"cannot load table {name!r} from {entries[name]}: {exc}") from exc
     missing = [name for name in MANIFEST_NAMES if name not in loaded]
     if missing:
         raise ValueError(f"manifest lists no location for tables {missing}")
@@ -119,11 +160,9 @@ def parquet_manifest(folder: str) -> dict[str, str]:
 def write_report(report: DataFrame, out_path: str) -> DataFrame:
     """Write a report as a new parquet table and return the table as written.
 
-    The answers are computed by the write itself, one Spark job for all
-    eight. A single output file keeps the small report in one piece. The
-    location must not exist yet: an earlier report is never replaced.
+    The location must not exist yet: an earlier report is never replaced.
     """
-    report.coalesce(1).write.mode("errorifexists").parquet(out_path)
+    report.write.mode("errorifexists").parquet(out_path)
     return report.sparkSession.read.parquet(out_path)
 
 
@@ -133,15 +172,11 @@ def run_crash_report_job(spark: SparkSession, manifest: str | Mapping[str, str],
 
 def run_crash_report(spark: SparkSession, folder: str) -> DataFrame:
     """The batch report over a folder of parquet tables, written to the shared work folder."""
-    from crashlens.session import work_path
-
     return run_crash_report_job(spark, parquet_manifest(folder), work_path(spark, "crash_report"))
 
 
 def run_crash_report_with_ties(spark: SparkSession, folder: str) -> DataFrame:
     """The exploratory report over a folder of parquet tables, written to the shared work folder."""
-    from crashlens.session import work_path
-
     return write_report(crash_report_with_ties(CrashTables.from_folder(spark, folder)),
                         work_path(spark, "crash_report_with_ties"))
 
@@ -198,7 +233,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("crash-report")
     tables = tables_from_manifest(spark, read_manifest(args.manifest))
     report = crash_report_with_ties(tables) if args.with_ties else crash_report(tables)
-    write_report(report, args.out).orderBy("analysis", "position").show(200, truncate=False)
+    written = write_report(report, args.out).orderBy("analysis", "position")
+    written.show(PRINTED_ROWS, truncate=False)
+    if written.count() > PRINTED_ROWS:
+        print(f"These are the first {PRINTED_ROWS} rows; all are in {args.out}")
 
 
 if __name__ == "__main__":

@@ -29,6 +29,7 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    "enforceSchema": "false",  # fail when a file of a folder has other columns or another order
     "encoding": "UTF-8",
 }
 

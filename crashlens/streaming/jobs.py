@@ -35,6 +35,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from crashlens.functions.codes import is_numeric_code
 from crashlens.functions.text import contains_any
@@ -64,7 +65,7 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None,
 
 def _new_version(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
-        sinks.write_attempt(batch, root, epoch, files=1)
+        sinks.write_attempt(batch, root, epoch, one_file=True)
     return write
 
 
@@ -78,19 +79,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 # ---------------------------------------------------------------- de-duplication
 
-def start_dedup_units(units: DataFrame, out_root: str, trigger: dict | None = None,
-                      delay: str = "1 day") -> StreamingQuery:
+def start_dedup_units(units: DataFrame, out_root: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct whole unit row to ``<out_root>/units`` once.
 
-    Exact copies share their LOAD_TS, so de-duplicating on every column with
-    a LOAD_TS watermark lets Spark forget rows once the feed has moved
-    ``delay`` past them: the state holds a day of rows, not the whole
-    history. A copy arriving after that is older than the watermark and is
-    dropped, which is what a duplicate needs; the feed's LOAD_TS order means
-    a new row is never that late.
+    A new row is kept and a copy dropped however late either arrives, so the
+    state holds every distinct row seen; on a cluster it belongs in the
+    RocksDB state store.
     """
-    deduped = units.withWatermark("LOAD_TS", delay).dropDuplicates()
-    return _start(deduped, f"{out_root}/_checkpoint", "append", trigger, path=f"{out_root}/units")
+    return _start(units.dropDuplicates(), f"{out_root}/_checkpoint", "append", trigger, path=f"{out_root}/units")
 
 
 def read_dedup_units(spark: SparkSession, out_root: str) -> DataFrame:
@@ -122,23 +118,22 @@ def start_latest_units(units: DataFrame, out_root: str, trigger: dict | None = N
     return _start(units, f"{out_root}/_checkpoint", "append", trigger, batch=apply)
 
 
-def _latest_with_upto(spark: SparkSession, out_root: str) -> tuple[DataFrame, int | None]:
-    changes = sinks.read_committed(spark, f"{out_root}/changes", keep_batch=True)
-    upto = sinks.newest_batch(spark, f"{out_root}/changes")
-    snapshot_at = sinks.newest_batch(spark, f"{out_root}/snapshots")
-    if snapshot_at is None:
-        rows = changes.drop("batch")
-    else:
-        since = changes.where(F.col("batch") > snapshot_at).drop("batch")
-        rows = sinks.read_newest(spark, f"{out_root}/snapshots").unionByName(since)
-    return latest_versions(rows, UNIT_KEY, "LOAD_TS"), upto
+def _latest_with_upto(spark: SparkSession, out_root: str) -> tuple[DataFrame, int]:
+    newest = sinks.newest_batch(spark, f"{out_root}/changes")
+    if newest is None:
+        raise ValueError(f"no finished batch under {out_root}/changes")
+    snapshot = sinks.newest_batch(spark, f"{out_root}/snapshots")
+    rows = sinks.read_committed(spark, f"{out_root}/changes", after=-1 if snapshot is None else snapshot[0])
+    if snapshot is not None:
+        folded = spark.read.parquet(snapshot[1])
+        rows = folded if rows is None else folded.unionByName(rows)
+    return latest_versions(rows, UNIT_KEY, "LOAD_TS"), newest[0]
 
 
 def compact_latest_units(spark: SparkSession, out_root: str) -> None:
     """Fold the newest snapshot and the changes since into a new snapshot."""
     current, upto = _latest_with_upto(spark, out_root)
-    if upto is not None:
-        sinks.write_attempt(current, f"{out_root}/snapshots", upto)
+    sinks.write_attempt(current, f"{out_root}/snapshots", upto)
 
 
 def read_latest_units(spark: SparkSession, out_root: str) -> DataFrame:
@@ -159,7 +154,7 @@ def start_top_colours(units: DataFrame, out_root: str, n: int = 10,
     path = f"{out_root}/top_colours"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        sinks.write_attempt(top_n(batch, [desc("unit_count"), asc("colour")], n), path, epoch, files=1)
+        sinks.write_attempt(top_n(batch, [desc("unit_count"), asc("colour")], n), path, epoch, one_file=True)
 
     return _start(counts, f"{out_root}/_checkpoint", "complete", trigger, batch=write)
 
@@ -178,7 +173,7 @@ def start_alcohol_zips(units: DataFrame, persons: DataFrame, out_root: str,
     """
     alcohol = (units.where(contains_any("ALCOHOL", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"))
                .select("CRASH_ID", "UNIT_NBR"))
-    people = persons.where(F.col("DRVR_ZIP").isNotNull()).select("CRASH_ID", "UNIT_NBR", "DRVR_ZIP")
+    people = persons.where(F.col("DRVR_ZIP").isNotNull()).select("CRASH_ID", "UNIT_NBR", "DRVR_ZIP").distinct()
     pairs = (alcohol.join(people, ["CRASH_ID", "UNIT_NBR"])
              .select(F.col("DRVR_ZIP").alias("zip"), "CRASH_ID").dropDuplicates())
     counts = pairs.groupBy("zip").agg(F.count(F.lit(1)).alias("crash_count"))
@@ -281,55 +276,54 @@ def start_crash_report(feeds: dict[str, DataFrame], out_root: str, trigger: dict
     """Keep the crash report current as units, people, charges and damages arrive.
 
     Each feed lands, micro-batch by micro-batch, in a table of its own under
-    ``<out_root>/tables/<name>`` (write-once folders per micro-batch id;
-    readers take one attempt per micro-batch, so nothing is lost or counted
-    twice). After a micro-batch lands, the report is recomputed from the
-    landed tables and written as the newest version of ``<out_root>/report``,
-    at most once every ``refresh_seconds`` (a recompute reads every landed
-    row, so it is throttled rather than run for each small micro-batch);
-    call :func:`refresh_report` once the feeds are drained for a final one. The report's top-n cut-offs and joins
-    across tables need every row, so recomputing from the landed tables is
-    what keeps it exact whatever the batch boundaries; refreshes are
-    serialised across the four queries.
+    ``<out_root>/tables/<name>``. The report's top-n cut-offs and joins across
+    tables need every row, so it is recomputed from the landed tables and
+    written as the newest version of ``<out_root>/report``. Micro-batches that
+    land within ``refresh_seconds`` of each other share one refresh; it runs
+    when that time is over, also if the feeds have gone quiet by then, and once
+    at the start for rows that landed before a stop. After a run with
+    ``availableNow``, :func:`refresh_report` brings the report up to date at once.
     """
     spark = next(iter(feeds.values())).sparkSession
-    tables_root = f"{out_root}/tables"
-    last_refresh = [time.monotonic()]
+    schemas = {name: df.schema for name, df in feeds.items()}
+    waiting: list[threading.Timer] = []
+    lock = threading.Lock()
+
+    def refresh() -> None:
+        with lock:
+            waiting.clear()
+        refresh_report(spark, out_root, schemas)
 
     def land(name: str):
         def write(batch: DataFrame, epoch: int) -> None:
-            sinks.write_attempt(batch, f"{tables_root}/{name}", epoch)
-            if time.monotonic() - last_refresh[0] >= refresh_seconds:
-                refresh_report(spark, out_root)
-                last_refresh[0] = time.monotonic()
+            sinks.write_attempt(batch, f"{out_root}/tables/{name}", epoch)
+            with lock:
+                if not waiting:
+                    waiting.append(threading.Timer(refresh_seconds, refresh))
+                    waiting[0].daemon = True
+                    waiting[0].start()
         return write
 
+    if any(sinks.newest_batch(spark, f"{out_root}/tables/{name}") for name in feeds):
+        refresh_report(spark, out_root, schemas)
     return [_start(df, f"{out_root}/_checkpoint_{name}", "append", trigger, batch=land(name))
             for name, df in feeds.items()]
 
 
-def landed_tables(spark: SparkSession, out_root: str, schemas: dict[str, object] | None = None) -> CrashTables:
-    """The tables landed by :func:`start_crash_report` (empty where nothing landed yet)."""
+def landed_tables(spark: SparkSession, out_root: str, schemas: dict[str, StructType]) -> CrashTables:
+    """The tables landed by :func:`start_crash_report`; a feed without rows so far is an empty table."""
     frames = {}
-    for name in ("units", "primary_person", "charges", "damages"):
-        path = f"{out_root}/tables/{name}"
-        try:
-            frames[name] = sinks.read_committed(spark, path)
-        except Exception:
-            if schemas is None or name not in schemas:
-                raise
-            frames[name] = spark.createDataFrame([], schemas[name])
+    for name, schema in schemas.items():
+        landed = sinks.read_committed(spark, f"{out_root}/tables/{name}")
+        frames[name] = spark.createDataFrame([], schema) if landed is None else landed
     return CrashTables(spark, None, **frames)
 
 
-def refresh_report(spark: SparkSession, out_root: str) -> None:
+def refresh_report(spark: SparkSession, out_root: str, schemas: dict[str, StructType]) -> None:
     """Recompute the report from the landed tables and replace the report table."""
     with _REPORT_LOCK:
-        try:
-            tables = landed_tables(spark, out_root)
-        except Exception:
-            return
-        sinks.write_attempt(crash_report(tables), f"{out_root}/report", time.time_ns(), files=1)
+        report = crash_report(landed_tables(spark, out_root, schemas))
+        sinks.write_attempt(report, f"{out_root}/report", time.time_ns(), one_file=True)
 
 
 def read_crash_report(spark: SparkSession, out_root: str) -> DataFrame:

@@ -1,53 +1,66 @@
-"""Write-once table folders for micro-batch outputs.
-
-Each write goes to a folder of its own, ``<root>/batch=<id>/attempt=a<uuid>``
-(the letter keeps partition discovery from reading an attempt id as a number),
-and nothing is ever overwritten or deleted. A micro-batch replayed after a
-failure writes a second attempt holding the same rows; readers take one
-attempt per batch (the smallest attempt id), so replays never double rows.
-A failed write leaves only Spark's ``_temporary`` files, which readers
-ignore.
+"""Write-once table folders for micro-batch outputs, each with a commit record.
+
+Each write goes to a folder of its own, ``<root>/batch=<id>/attempt=a<uuid>``,
+and nothing is ever overwritten or deleted. When the write has ended, a record
+under ``<root>/_commits`` names its folder. Readers take only folders that
+records name, so what a stopped write has left behind is never read, and only
+one folder of each batch, so a micro-batch replayed after a failure does not
+double its rows.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RECORD = "path string, batch long"
+
 
-def write_attempt(df: DataFrame, root: str, batch: int, files: int | None = None) -> str:
-    """Write ``df`` as one attempt of ``batch`` under ``root``; returns its folder."""
-    path = f"{root}/batch={batch}/attempt=a{uuid.uuid4().hex}"
-    out = df.coalesce(files) if files else df
-    out.write.mode("errorifexists").parquet(path)
-    return path
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty when there is no such path; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _chosen(all_rows: DataFrame) -> DataFrame:
-    """One attempt per batch: one row per micro-batch, joined back without a hint."""
-    return (all_rows.select("batch", "attempt").distinct()
-            .groupBy("batch").agg(F.min("attempt").alias("attempt")))
+def write_attempt(df: DataFrame, root: str, batch: int, one_file: bool = False) -> str:
+    """Write ``df`` as one attempt of ``batch`` under ``root``, then record it; returns its folder.
 
+    ``one_file`` gathers the finished rows in one task; the steps before it keep all of theirs.
+    """
+    name = f"batch={batch}/attempt=a{uuid.uuid4().hex}"
+    (df.repartition(1) if one_file else df).write.mode("errorifexists").parquet(f"{root}/{name}")
+    record = df.sparkSession.createDataFrame([(f"{root}/{name}",)], "path string")
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/{name}")
+    return f"{root}/{name}"
 
-def read_committed(spark: SparkSession, root: str, keep_batch: bool = False) -> DataFrame:
-    """Rows of every batch written under ``root``, one attempt each."""
-    rows = spark.read.parquet(root)
-    chosen = rows.join(_chosen(rows), ["batch", "attempt"], "left_semi").drop("attempt")
-    return chosen if keep_batch else chosen.drop("batch")
 
+def _committed(spark: SparkSession, root: str) -> DataFrame:
+    """One finished folder for each batch."""
+    return read_if_exists(spark, f"{root}/_commits", RECORD).groupBy("batch").agg(F.min("path").alias("path"))
 
-def newest_batch(spark: SparkSession, root: str) -> int | None:
-    """The id of the newest batch written under ``root``, or None when there is none."""
-    try:
-        return spark.read.parquet(root).agg(F.max("batch")).first()[0]
-    except Exception:
-        return None
+
+def read_committed(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
+    """Rows of every finished batch with an id above ``after``, or None when there is none."""
+    paths = [r.path for r in _committed(spark, root).where(F.col("batch") > after).collect()]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def newest_batch(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The id and folder of the newest finished batch under ``root``, or None when there is none."""
+    newest = _committed(spark, root).orderBy(F.desc("batch")).first()
+    return None if newest is None else (newest.batch, newest.path)
 
 
 def read_newest(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the newest batch written under ``root`` (one attempt)."""
-    rows = spark.read.parquet(root)
-    newest = _chosen(rows).orderBy(F.col("batch").desc()).limit(1)
-    return rows.join(F.broadcast(newest), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    """Rows of the newest finished batch under ``root``."""
+    newest = newest_batch(spark, root)
+    if newest is None:
+        raise ValueError(f"no finished batch under {root}")
+    return spark.read.parquet(newest[1])

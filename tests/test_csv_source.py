@@ -64,3 +64,10 @@ def test_single_line_mode_reads_the_same_rows(spark, tmp_path):
     a = sorted(tuple(r) for r in read_csv(spark, str(path)).collect())
     b = sorted(tuple(r) for r in read_csv(spark, str(path), multi_line=False).collect())
     assert a == b == [(1, "SPEEDING, 10 OVER", ""), (2, "DWI", None)]
+
+
+def test_files_with_another_column_order_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("CRASH_ID,CHARGE,CITATION_NBR\n1,A,B\n")
+    (tmp_path / "b.csv").write_text("CRASH_ID,CITATION_NBR,CHARGE\n2,B,A\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path)).collect()

@@ -74,3 +74,8 @@ def test_latest_version_rules(spark):
     got = sorted(tuple(r) for r in latest_versions(df, ["CRASH_ID", "UNIT_NBR"], "LOAD_TS").collect())
     assert got == [(1, 1, "b", t2), (2, 1, None, t2), (3, 1, "y", t1)]
     assert latest_versions(df, ["CRASH_ID", "UNIT_NBR"], "LOAD_TS").columns == df.columns
+
+
+def test_zip_with_a_final_line_break_is_padded(spark):
+    zips = spark.createDataFrame([("75001\n",), ("75001-1234\n",), ("75001",)], "zip string")
+    assert [r[0] for r in zips.select(zip_format(F.col("zip"))).collect()] == ["padded", "padded", "five_digit"]

@@ -47,3 +47,14 @@ def test_stop_resume_and_reapply(spark, tmp_path):
     assert target_rows(spark.read.parquet(again)) == EXPECTED
     # Nothing new to apply: the target stays as it is.
     assert target_rows(merge_batches(batches, "load_date", root)) == EXPECTED
+
+
+def test_late_rows_of_earlier_batches_are_applied(spark, tmp_path):
+    """Rows of the first day and of the NULL batch arrive after both were passed."""
+    root = str(tmp_path / "t")
+    early = [r for r in ROWS if r[4] == D2]
+    merge_batches(spark.createDataFrame(early, SCHEMA), "load_date", root)
+    merge_batches(spark.createDataFrame([*early, ROWS[1]], SCHEMA), "load_date", root)
+    late = [*ROWS, (7, 1, "TAN", ts(1), D1), (8, 1, "TAN", None, None)]
+    merged = merge_batches(spark.createDataFrame(late, SCHEMA), "load_date", root, batches_per_commit=1)
+    assert target_rows(merged) == [*EXPECTED, (7, 1, "TAN", ts(1)), (8, 1, "TAN", None)]

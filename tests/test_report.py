@@ -45,3 +45,17 @@ def test_command_line_writes_the_report(spark, sf0001, tmp_path):
     written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     expected = sorted(tuple(r) for r in R.crash_report(R.tables_from_manifest(spark, entries)).collect())
     assert written == expected and len(written) > 8
+
+
+def test_a_bad_row_in_an_unused_table_is_named(spark, sf0001, tmp_path):
+    manifest = R.parquet_manifest(sf0001)
+    bad = tmp_path / "restrict.csv"  # made up: the second row has no number for a crash
+    bad.write_text("CRASH_ID,UNIT_NBR,DRVR_LIC_RESTRIC_ID\n1,1,NONE\nnone,1,NONE\n")
+    with pytest.raises(ValueError, match="Restrict.*restrict.csv"):
+        R.tables_from_manifest(spark, manifest | {"Restrict": str(bad)})
+
+
+def test_large_answers_have_the_same_positions(spark):
+    rows = spark.range(3000).selectExpr("'a' AS analysis", "CAST(id AS string) AS label", "CAST(NULL AS string) AS detail", "id % 7 AS value")
+    few = spark.createDataFrame([("b", None, None, None), ("b", "x", "y", 3)], "analysis string, label string, detail string, value long")
+    assert sorted(map(repr, R.assemble_large([rows, few]).collect())) == sorted(map(repr, R.assemble([rows, few]).collect()))

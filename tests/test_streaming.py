@@ -7,7 +7,7 @@ import datetime as dt
 from crashlens.plans import analyses as A
 from crashlens.plans import breakdowns as B
 from crashlens.session import CLUSTER_SETTINGS
-from crashlens.streaming import jobs
+from crashlens.streaming import jobs, sinks
 
 UNITS_SCHEMA = ("CRASH_ID long, UNIT_NBR int, VEH_COLOR_ID string, CONTRIB_FACTR_1_ID string, "
                 "CONTRIB_FACTR_2_ID string, CRASH_DATE date, LOAD_TS timestamp")
@@ -85,3 +85,23 @@ def test_latest_units_with_compaction(spark, tmp_path):
     units = spark.createDataFrame([r for s in SLICES for r in s], UNITS_SCHEMA)
     assert sorted(jobs.read_latest_units(spark, out).collect()) == sorted(B.latest_unit_versions(units).collect())
     assert spark.read.parquet(out + "/snapshots").select("batch").distinct().count() >= 1
+
+
+def test_rows_out_of_order_are_kept_and_late_copies_dropped(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "dedup")
+    for rows in (SLICES[2], SLICES[0], SLICES[0]):
+        land(spark, landing, rows)
+        jobs.await_all([jobs.start_dedup_units(feed(spark, landing), out, {"availableNow": True})])
+    assert jobs.read_dedup_units(spark, out).count() == 4
+
+
+def test_unfinished_and_repeated_writes_are_not_read(spark, tmp_path):
+    root = str(tmp_path / "table")
+    assert sinks.read_committed(spark, root) is None and sinks.newest_batch(spark, root) is None
+    rows = spark.range(100)
+    rows.limit(25).write.parquet(f"{root}/batch=0/attempt=a0")  # what a stopped write may leave
+    for batch in (0, 0, 1):
+        sinks.write_attempt(rows, root, batch)
+    rows.limit(5).write.parquet(f"{root}/batch=2/attempt=a0")
+    assert sinks.read_committed(spark, root).count() == 200
+    assert sinks.read_committed(spark, root, after=0).count() == sinks.read_newest(spark, root).count() == 100
