@@ -14,14 +14,16 @@ repeated row is written as often as it occurs; an empty table reads back empty.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.llm.shared import table, tokenizer_file
-from crashlens.llm.word_ids import token_list
+from crashlens.llm.word_ids import token_lists
 from crashlens.session import work_path
 
 ROW_GROUP_BYTES = 32 << 20
@@ -33,11 +35,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
                       end_id: int = END_ID) -> None:
     """Write the ids of every whole text, each followed by ``end_id``.
 
-    Texts are put in order before they are tokenized, so each is tokenized once.
+    Texts are put in order before they are tokenized, so each is tokenized
+    once, and each row can carry the number of ids before it in its file.
     """
-    ordered = docs.select(F.col(id_col), F.col(text_col)).repartitionByRange(id_col).sortWithinPartitions(id_col)
-    ids = ordered.select(F.col(id_col), token_list(F.col(text_col), tokenizer, end_id).alias("token_ids"))
-    (ids.select(id_col, F.size("token_ids").cast("long").alias("n_tokens"), F.spark_partition_id().alias("shard"), "token_ids")
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            ids = token_lists(batch["text"], tokenizer, end_id)
+            bounds = ids.offsets.to_numpy().astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.diff(bounds)), pa.array(before + bounds[:-1]), ids],
+                                             [id_col, "n_tokens", "start_in_shard", "token_ids"])
+            before += int(bounds[-1])
+
+    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("n_tokens", T.LongType()),
+                           T.StructField("start_in_shard", T.LongType()), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
+    (ordered.mapInArrow(tokenized, schema).withColumn("shard", F.spark_partition_id())
      .write.option("parquet.writer.version", "v2")
      .option("parquet.enable.dictionary", "false").option("parquet.enable.dictionary#token_ids.list.element", "true")
      .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)
@@ -47,15 +60,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """Documents with ``token_ids``, ``n_tokens`` and ``start``, the number of ids in all documents before.
 
-    Sums per shard come first, so only one number per file is added up in order.
+    Only one number per written partition is added up in order and broadcast;
+    the token ids themselves are read without a shuffle.
     """
     files = spark.read.parquet(path)
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
     sums = files.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
-    bases = sums.select("shard", F.coalesce(F.sum("tokens").over(before.orderBy("shard")), F.lit(0)).alias("base"))
-    in_shard = before.partitionBy("shard").orderBy(id_col)
-    starts = (F.col("base") + F.coalesce(F.sum("n_tokens").over(in_shard), F.lit(0))).alias("start")
-    return files.join(bases, "shard").select(id_col, starts, "n_tokens", "token_ids")
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sums.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
+    return files.join(F.broadcast(bases), "shard").select(
+        id_col, (F.col("base") + F.col("start_in_shard")).alias("start"), "n_tokens", "token_ids")
 
 
 def ids_crc32(token_ids: Column) -> Column:

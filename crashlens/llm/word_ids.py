@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer never joins what stands on either side of a single
 space before a visible character, so a text can be cut there and every
-different piece has to be tokenized only once per worker.
+different piece has to be tokenized only once per worker. Nor does it join
+letters with the punctuation behind them, so a word is looked up without it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 
 BLANK_AFTER_SPACE = re.compile(r" \s")
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
+WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]+)")  # Latin letters, then ASCII marks but the apostrophe
 MAX_WORDS = 800_000  # kept per worker; then it starts anew
 
 
@@ -33,11 +35,15 @@ class WordIds(dict):
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = lru_cache(maxsize=50_000)(self.encode)
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        parted = WORD_AND_MARKS.fullmatch(piece)
+        if parted:
+            return self[parted[1]] + self.marks(parted[2])
         if len(self) >= MAX_WORDS:
             self.clear()
         self[piece] = ids = self.encode(" " + piece)
@@ -70,15 +76,9 @@ def token_bytes(text: Column, tokenizer: str, end_id: int) -> Column:
     return ids(text)
 
 
-def token_list(text: Column, tokenizer: str, end_id: int) -> Column:
-    """The same ids as an array of integers."""
-    end = array("I", [end_id]).tobytes()
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        known = word_ids(tokenizer)
-        found = [known.of(t.as_py()) + end for t in texts]
-        ends = np.cumsum([0] + [len(f) // 4 for f in found])
-        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), dtype="<i4"))
-
-    return ids(text)
+def token_lists(texts: pa.Array, tokenizer: str, end_id: int) -> pa.ListArray:
+    """The same ids as lists of integers."""
+    known, end = word_ids(tokenizer), array("I", [end_id]).tobytes()
+    found = [known.of(t.as_py()) + end for t in texts]
+    ends = np.cumsum([0] + [len(f) // 4 for f in found])
+    return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), dtype="<i4"))
