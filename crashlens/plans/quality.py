@@ -297,14 +297,16 @@ def quarantine_invalid_units(units: DataFrame, clean_path: str, quarantine_path:
     return units.sparkSession.read.parquet(quarantine_path)
 
 
-QUARANTINE_INVALID_UNITS_SQL = """
-SELECT CRASH_ID, UNIT_NBR, LOAD_TS, reason FROM (
-  SELECT CRASH_ID, UNIT_NBR, LOAD_TS, CASE
+QUARANTINE_REASON_SQL = """CASE
     WHEN UNIT_NBR IS NULL OR UNIT_NBR < 1 THEN 'unit_number'
     WHEN TOT_INJRY_CNT < 0 OR DEATH_CNT < 0 THEN 'negative_count'
     WHEN coalesce(VEH_MOD_YEAR < 1900 OR VEH_MOD_YEAR > year(CRASH_DATE) + 1, false) THEN 'model_year'
     WHEN coalesce(epoch_us(LOAD_TS) < epoch_us(CAST(CRASH_DATE AS TIMESTAMP)), false) THEN 'loaded_before_crash'
-  END AS reason FROM units)
+  END"""
+
+QUARANTINE_INVALID_UNITS_SQL = f"""
+SELECT CRASH_ID, UNIT_NBR, LOAD_TS, reason
+FROM (SELECT CRASH_ID, UNIT_NBR, LOAD_TS, {QUARANTINE_REASON_SQL} AS reason FROM units)
 WHERE reason IS NOT NULL
 """
 

@@ -105,12 +105,12 @@ def crash_report(tables: CrashTables) -> DataFrame:
     ])
 
 
-def crash_report_with_ties(tables: CrashTables) -> DataFrame:
-    """The eight exploratory answers, on token-normalised tables."""
+def answers_with_ties(tables: CrashTables) -> list[DataFrame]:
+    """The eight exploratory answers, on token-normalised tables, in the order of the questions."""
     t = tables.map(normalize_missing)
     u, p, c, d = t.units, t.primary_person, t.charges, t.damages
     pairs = V.insured_no_damage_pair_counts(u, d)
-    return assemble_large([
+    return [
         answer("crashes_by_gender", A.crashes_by_gender(p, "MALE"), "crash_count"),
         answer("units_by_body_style", A.units_by_body_style(u, "MOTORCYCLE"), "unit_count"),
         answer("top_states_with_ties", V.top_states_with_ties(p, "FEMALE"), "crash_count", "state"),
@@ -121,7 +121,12 @@ def crash_report_with_ties(tables: CrashTables) -> DataFrame:
         answer("insured_no_damage_crash_ids", pairs, "pair_count", "crash_id"),
         answer("top_speeding_makes_with_ties", V.top_speeding_makes_with_ties(u, c, p, 25, 10, 10),
                "unit_count", "make"),
-    ])
+    ]
+
+
+def crash_report_with_ties(tables: CrashTables) -> DataFrame:
+    """The exploratory answers as one table."""
+    return assemble_large(answers_with_ties(tables))
 
 
 def tables_from_manifest(spark: SparkSession, manifest: str | Mapping[str, str]) -> CrashTables:
