@@ -35,6 +35,7 @@ from crashlens.llm.word_ids import MAX_WORDS
 SPACE = "▁"
 WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 UNKNOWN_SCORE = -1e6
+BEGINNING_CHARS = 16  # texts that begin alike share the search of up to so many characters
 
 
 class PieceSearch:
@@ -45,6 +46,7 @@ class PieceSearch:
         self.longest = max(map(len, pieces), default=1)
         self.allowed: dict[tuple[str, str], bool] = {}
         self.last_merge: dict[str, tuple[str, ...] | None] = {}
+        self.beginnings: dict[str, tuple | None] = {}
 
     def halves(self, piece: str) -> tuple[str, str] | None:
         """The two parts that merging the piece's characters joins last; None if the merges never give the piece."""
@@ -105,11 +107,19 @@ class PieceSearch:
         """The pieces of ``text``, given out as soon as they are final."""
         step = self.step_by_merges if self.merges else self.step_by_score
         best = {0: (0, "", 0.0)}  # position -> where the last piece of the best path to it starts, that piece, the path's score
-        done, size, longest = 0, len(text), self.longest
+        done, size, longest, beginnings = 0, len(text), self.longest, self.beginnings
         for end in range(1, size + 1):
-            found = step(text, max(end - longest, done), end, best)
-            if found is None and text[end - 1] not in self.pieces and end - 1 in best:
-                found = end - 1, "", best[end - 1][2] + UNKNOWN_SCORE
+            shared = done == 0 and end <= BEGINNING_CHARS and end < size
+            if shared and (beginning := text[:end]) in beginnings:
+                found = beginnings[beginning]
+            else:
+                found = step(text, max(end - longest, done), end, best)
+                if found is None and text[end - 1] not in self.pieces and end - 1 in best:
+                    found = end - 1, "", best[end - 1][2] + UNKNOWN_SCORE
+                if shared:
+                    if len(beginnings) >= MAX_WORDS:
+                        beginnings.clear()
+                    beginnings[beginning] = found
             if found is not None:
                 best[end] = found
             if end == size or end - done >= 4 * longest:
