@@ -23,19 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.shared import table, tokenizer_file
-from crashlens.llm.word_ids import MAX_WORDS, pieces
+from crashlens.llm.word_ids import MAX_WORDS, byte_symbols, pieces
 
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NO_PAIR = np.iinfo(np.int64).max
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
-    others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 class PairMerger:
     """Merge table of a byte-level BPE tokenizer file."""
 

@@ -3,7 +3,8 @@
 A byte-level BPE tokenizer never joins what stands on either side of a single
 space before a visible character, so a text can be cut there and every
 different piece has to be tokenized only once per worker. Nor does it join
-letters with the punctuation behind them, so a word is looked up without it.
+letters with punctuation or a line break, so the tokenizer's model can take
+such parts of a piece one by one, without the search for their ends.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from tokenizers import Tokenizer
 
 BLANK_AFTER_SPACE = re.compile(r" \s")
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]+)")  # Latin letters, then ASCII marks but the apostrophe
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"  # Latin letters; ASCII marks but the apostrophe
+PLAIN = re.compile(rf"[{LETTERS}{MARKS}]+(?:\n[{LETTERS}{MARKS}]+)*\n?")
+PARTS = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n")
 MAX_WORDS = 800_000  # kept per worker; then it starts anew
 
 
@@ -29,24 +32,39 @@ def pieces(text: str) -> list[str]:
     return WORD_BREAK.split(text) if BLANK_AFTER_SPACE.search(text) else text.split(" ")
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 class WordIds(dict):
     """Piece of text -> its token ids as little-endian 32-bit numbers."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = lru_cache(maxsize=50_000)(self.encode)
+        self.model, self.symbols = self.tokenizer.model, byte_symbols()
+        self.inner = lru_cache(maxsize=50_000)(self.merged)
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def merged(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer would not split."""
+        symbols = "".join(map(self.symbols.__getitem__, part.encode()))
+        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+
     def __missing__(self, piece: str) -> bytes:
-        parted = WORD_AND_MARKS.fullmatch(piece)
-        if parted:
-            return self[parted[1]] + self.marks(parted[2])
+        if PLAIN.fullmatch(piece):
+            first, *others = PARTS.findall(piece)
+            ids = self[first] + b"".join(map(self.inner, others)) if others else self.merged(" " + piece)
+        else:
+            ids = self.encode(" " + piece)
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[piece] = ids = self.encode(" " + piece)
+        self[piece] = ids
         return ids
 
     def of(self, text: str | None) -> bytes:
