@@ -8,16 +8,18 @@ not depend on how batches are grouped into commits.
 
 Layout under ``target_root``:
 
-* ``snapshot-<commit>-<run>/`` - the whole target after a commit (parquet).
+* ``changes-<commit>-<run>/`` - the newest rows of a commit's own batches (parquet).
+* ``snapshot-<commit>-<run>/`` - the whole target after a commit, written now and then
+  and at the end of each run.
 * ``_progress/commit=<commit>/attempt=<id>/`` - one small row per finished
-  commit: the batches it applied, with their row counts, and its snapshot folder.
+  commit: the batches it applied, with their row counts, and the folders that make up the target.
 
 Nothing is overwritten or deleted: every write goes to a new folder.
 
-A commit first writes its snapshot, then its progress row. A stop before the
+A commit first writes its rows, then its progress row. A stop before the
 progress row is written leaves the commit unfinished; the next run starts
-again from the first batch that commit held, into a new snapshot folder.
-Readers take the snapshot named by the newest progress row.
+again from the first batch that commit held, into a new folder. Readers take
+the newest version of each key from the folders named by the newest progress row.
 """
 
 from __future__ import annotations
@@ -33,9 +35,11 @@ from crashlens.operators.versions import latest_versions
 from crashlens.schema import UNIT_KEY
 
 PROGRESS = "_progress"
+BATCHES_PER_COMMIT = 100  # matters for backfills; a daily run has one batch
+FOLDERS_BEFORE_SNAPSHOT = 10
 
 
-PROGRESS_SCHEMA = ("last_batch string, null_batch boolean, snapshot string, "
+PROGRESS_SCHEMA = ("last_batch string, null_batch boolean, folders array<string>, "
                    "applied array<struct<batch: string, rows: long>>, commit int, attempt string")
 
 
@@ -55,11 +59,17 @@ def applied_rows(spark: SparkSession, target_root: str) -> dict[str | None, int]
     return dict(applied.groupBy("a.batch").agg(F.max_by("a.rows", "commit")).collect())
 
 
-def last_commit(spark: SparkSession, target_root: str) -> tuple[int, str | None, str | None, bool] | None:
-    """``(commit, last_batch, snapshot, last_is_null_batch)`` of the newest finished commit, if any."""
+def last_commit(spark: SparkSession, target_root: str) -> tuple[int, str | None, list[str], bool] | None:
+    """``(commit, last_batch, folders, last_is_null_batch)`` of the newest finished commit, if any."""
     row = (_progress(spark, target_root).orderBy(F.col("commit").desc(), F.col("attempt"))
-           .select("commit", "last_batch", "snapshot", "null_batch").first())
-    return None if row is None else (row["commit"], row["last_batch"], row["snapshot"], row["null_batch"])
+           .select("commit", "last_batch", "folders", "null_batch").first())
+    return None if row is None else (row["commit"], row["last_batch"], row["folders"], row["null_batch"])
+
+
+def newest_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The newest version of each key in a snapshot and the changes after it."""
+    rows = spark.read.parquet(*folders)
+    return rows if len(folders) == 1 else latest_versions(rows, UNIT_KEY, "LOAD_TS")
 
 
 def read_target(spark: SparkSession, target_root: str) -> DataFrame:
@@ -67,7 +77,7 @@ def read_target(spark: SparkSession, target_root: str) -> DataFrame:
     done = last_commit(spark, target_root)
     if done is None:
         raise ValueError(f"no finished commit under {target_root}")
-    return spark.read.parquet(done[2])
+    return newest_rows(spark, done[2])
 
 
 def _batch_filter(batch_col: str, batch_ids: Sequence) -> F.Column:
@@ -79,27 +89,22 @@ def _batch_filter(batch_col: str, batch_ids: Sequence) -> F.Column:
     return cond
 
 
-def apply_batches(batches: DataFrame, batch_col: str, batch_ids: Sequence, target_root: str,
-                  commit: int, previous_snapshot: str | None) -> str:
-    """Apply the named batches on top of a snapshot and write the next snapshot.
+def _write(rows: DataFrame, target_root: str, kind: str, commit: int) -> str:
+    folder = f"{target_root}/{kind}-{commit:06d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(folder)
+    return folder
 
-    Returns the new snapshot folder. Pure with respect to its inputs: the
-    same batches on the same snapshot give the same rows.
-    """
-    spark = batches.sparkSession
+
+def apply_batches(batches: DataFrame, batch_col: str, batch_ids: Sequence, target_root: str, commit: int) -> str:
+    """Write the newest rows of the named batches and return their folder; the target so far is not read."""
     incoming = batches.where(_batch_filter(batch_col, batch_ids)).drop(batch_col)
-    if previous_snapshot is not None:
-        incoming = spark.read.parquet(previous_snapshot).unionByName(incoming)
-    merged = latest_versions(incoming, UNIT_KEY, "LOAD_TS")
-    snapshot = f"{target_root}/snapshot-{commit:06d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(snapshot)
-    return snapshot
+    return _write(latest_versions(incoming, UNIT_KEY, "LOAD_TS"), target_root, "changes", commit)
 
 
-def record_commit(spark: SparkSession, target_root: str, commit: int, batches: dict, snapshot: str) -> None:
-    """Record a finished commit: its batches, in order, with their row counts, and its snapshot folder."""
+def record_commit(spark: SparkSession, target_root: str, commit: int, batches: dict, folders: list[str]) -> None:
+    """Record a finished commit: its batches, in order, with their row counts, and the target's folders."""
     names = [None if b is None else str(b) for b in batches]
-    row = [(names[-1], names[-1] is None, snapshot, list(zip(names, batches.values())))]
+    row = [(names[-1], names[-1] is None, folders, list(zip(names, batches.values())))]
     (spark.createDataFrame(row, PROGRESS_SCHEMA.split(", commit")[0]).coalesce(1).write.mode("errorifexists")
      .parquet(f"{target_root}/{PROGRESS}/commit={commit}/attempt=a{uuid.uuid4().hex}"))
 
@@ -109,7 +114,7 @@ def _sort_key(batch_id):
 
 
 def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
-                  batches_per_commit: int | None = None, max_commits: int | None = None) -> DataFrame:
+                  batches_per_commit: int = BATCHES_PER_COMMIT, max_commits: int | None = None) -> DataFrame:
     """Apply every batch that is new or has grown, in batch order, and return the target.
 
     ``batches`` holds unit rows with a ``batch_col`` (for example the load
@@ -117,9 +122,9 @@ def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
     with as many rows as it has now is skipped, so re-running after a stop
     resumes from the first unfinished batch, and rows that arrive later for an
     earlier batch are applied with it again, which is harmless.
-    ``batches_per_commit`` groups consecutive batches into one Spark job
-    (default: all pending batches in one); ``max_commits`` stops early, as a
-    scheduler's time budget would.
+    ``batches_per_commit`` groups consecutive batches into one commit, the most
+    that a stop can undo; ``max_commits`` stops early, as a scheduler's time
+    budget would.
 
     Only the batch ids and their row counts reach the driver.
     """
@@ -128,13 +133,15 @@ def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
     counts = dict(batches.groupBy(batch_col).count().collect())
     pending = [b for b in sorted(counts, key=_sort_key) if known.get(None if b is None else str(b)) != counts[b]]
     done = last_commit(spark, target_root)
-    commit, snapshot = (0, None) if done is None else (done[0], done[2])
-    step = batches_per_commit or max(len(pending), 1)
-    for start in range(0, len(pending), step)[:max_commits]:
-        chunk = pending[start:start + step]
+    commit, folders = (0, []) if done is None else (done[0], done[2])
+    starts = range(0, len(pending), batches_per_commit)[:max_commits]
+    for start in starts:
+        chunk = pending[start:start + batches_per_commit]
         commit += 1
-        snapshot = apply_batches(batches, batch_col, chunk, target_root, commit, snapshot)
-        record_commit(spark, target_root, commit, {b: counts[b] for b in chunk}, snapshot)
-    if snapshot is None:
+        folders = [*folders, apply_batches(batches, batch_col, chunk, target_root, commit)]
+        if len(folders) > 1 and (start == starts[-1] or len(folders) > FOLDERS_BEFORE_SNAPSHOT):
+            folders = [_write(newest_rows(spark, folders), target_root, "snapshot", commit)]
+        record_commit(spark, target_root, commit, {b: counts[b] for b in chunk}, folders)
+    if not folders:
         raise ValueError("there were no batches to apply and no earlier commit")
-    return spark.read.parquet(snapshot)
+    return newest_rows(spark, folders)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from crashlens.plans.merge import apply_batches, last_commit, merge_batches, read_target
+import pytest
+
+from crashlens.plans import merge
+from crashlens.plans.merge import apply_batches, last_commit, merge_batches, newest_rows, read_target
 
 SCHEMA = "CRASH_ID long, UNIT_NBR int, VEH_COLOR_ID string, LOAD_TS timestamp, load_date date"
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -38,13 +41,13 @@ def test_stop_resume_and_reapply(spark, tmp_path):
     batches = spark.createDataFrame(ROWS, SCHEMA)
     root = str(tmp_path / "t")
     merge_batches(batches, "load_date", root, batches_per_commit=1, max_commits=2)
-    commit, last, snapshot, null_batch = last_commit(spark, root)
+    commit, last, _, null_batch = last_commit(spark, root)
     assert (commit, last, null_batch) == (2, str(D1), False)
     assert target_rows(read_target(spark, root)) == [(1, 1, "BLU", ts(1)), (2, 1, "BLK", ts(1))]
     assert target_rows(merge_batches(batches, "load_date", root, batches_per_commit=1)) == EXPECTED
     assert last_commit(spark, root)[0] == 4
-    again = apply_batches(batches, "load_date", [D1, None], root, 5, last_commit(spark, root)[2])
-    assert target_rows(spark.read.parquet(again)) == EXPECTED
+    again = apply_batches(batches, "load_date", [D1, None], root, 5)
+    assert target_rows(newest_rows(spark, [*last_commit(spark, root)[2], again])) == EXPECTED
     # Nothing new to apply: the target stays as it is.
     assert target_rows(merge_batches(batches, "load_date", root)) == EXPECTED
 
@@ -58,3 +61,24 @@ def test_late_rows_of_earlier_batches_are_applied(spark, tmp_path):
     late = [*ROWS, (7, 1, "TAN", ts(1), D1), (8, 1, "TAN", None, None)]
     merged = merge_batches(spark.createDataFrame(late, SCHEMA), "load_date", root, batches_per_commit=1)
     assert target_rows(merged) == [*EXPECTED, (7, 1, "TAN", ts(1)), (8, 1, "TAN", None)]
+
+
+def test_a_stop_inside_a_run_keeps_the_finished_commits(spark, tmp_path, monkeypatch):
+    """The run fails while it records its fourth batch; the three before it stay, each as its own changes."""
+    batches, root, record = spark.createDataFrame(ROWS, SCHEMA), str(tmp_path / "t"), merge.record_commit
+
+    def stopped(spark, target_root, commit, *rest):
+        if commit == 4:
+            raise RuntimeError("stopped")
+        record(spark, target_root, commit, *rest)
+
+    monkeypatch.setattr(merge, "record_commit", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge_batches(batches, "load_date", root, batches_per_commit=1)
+    commit, last, folders, _ = last_commit(spark, root)
+    assert (commit, last) == (3, str(D2))
+    assert [spark.read.parquet(f).count() for f in folders] == [1, 2, 2]
+    assert target_rows(read_target(spark, root)) == EXPECTED[:2]
+    monkeypatch.undo()
+    assert target_rows(merge_batches(batches, "load_date", root, batches_per_commit=1)) == EXPECTED
+    assert last_commit(spark, root)[0] == 4
