@@ -33,8 +33,8 @@ ORDER = 5
 SYMBOL_BITS = 12
 KEEP_QUANTILE = 0.99
 HELD_OUT_IN = 5
-BLOCK_BYTES = 96 << 20
-BROADCAST_ROWS = 2_000_000  # labels beyond this are joined by a shuffle
+BLOCK_BYTES = 64 << 20
+BROADCAST_ROWS = 2_000_000  # larger tables are joined by a shuffle
 COUNT_CHARS = 4 << 20
 
 
@@ -154,13 +154,18 @@ def _block_perplexity(docs: pa.Table, model: pa.Table) -> pa.Table:
     return docs.select(["id", "lang", "has_text", "held_out"]).append_column("perplexity", pa.array(scores, type=pa.float64()))
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast if it is small enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def document_perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``perplexity`` for ``docs`` (id, lang, text, held_out); the text is left out, ``has_text`` says if there was any."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(size // BLOCK_BYTES) + 1
-    dealt = (docs.withColumn("has_text", F.coalesce(F.length("text") > 0, F.lit(False)))
-             .withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")))
-    sent = model.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    full = F.floor(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / BLOCK_BYTES)
+    languages = _small(stored(docs.groupBy("lang").agg((full + 1).alias("blocks")), "language_blocks"))
+    dealt = (docs.withColumn("has_text", F.coalesce(F.length("text") > 0, F.lit(False))).join(languages, "lang")
+             .withColumn("block", F.pmod(F.xxhash64("id", "text"), F.col("blocks"))).drop("blocks"))
+    sent = model.join(languages, "lang").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
     schema = T.StructType([dealt.schema[c] for c in ("id", "lang", "has_text", "held_out")] + [T.StructField("perplexity", T.DoubleType())])
     return dealt.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(_block_perplexity, schema)
 
@@ -172,9 +177,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     ``trusted`` holds the ids of documents whose text is known to be good.
     """
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT_IN)) == 0
-    trusted = trusted.select(F.col(id_col).alias("id")).distinct().withColumn("held_out", held_out)
-    if trusted.count() <= BROADCAST_ROWS:
-        trusted = F.broadcast(trusted)
+    trusted = _small(trusted.select(F.col(id_col).alias("id")).distinct().withColumn("held_out", held_out))
     marked = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                          F.col(text_col).alias("text")).join(trusted, "id", "left")
     scored = stored(document_perplexity(marked, kneser_ney(count_runs(marked.where("NOT held_out")))), "perplexity")
