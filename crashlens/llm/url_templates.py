@@ -4,14 +4,16 @@ A rule names a host and the start of a path; it fits that host and its
 subdomains, and the longest fitting rule decides. What the rules decide also
 serves as labels for the URLs that no rule fits:
 
-1. Paths are followed segment by segment from their host. A segment that few
-   of the URLs at its place share, such as an article number, becomes the
-   wildcard ``*``; the others keep their name. This gives each host a small
-   tree of templates.
+1. Paths are followed segment by segment from their host. A segment that only
+   one or two different URLs at its place share, such as an article number,
+   becomes the wildcard ``*``; the others keep their name, however many there
+   are. This gives each host a tree of templates.
 2. Branches of one parent whose share of blocked URLs does not differ from the
    parent's by more than chance are merged with each other.
 3. A template is rejected when its smoothed share of blocked URLs is high.
    Without labels that share is one half, so unknown templates are allowed.
+   Labels count only where rules decide most of a template's URLs: a few
+   blocked ones say little about the many that no rule fits.
 
 Everything is counted per key with DataFrame functions, so a host with a third
 of all URLs is counted in every task first.
@@ -31,8 +33,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.shared import stored, table
 
 TREE_LEVELS = 4  # segments after these are one wildcard
-LEAST_SHARE = 0.05  # of the URLs at its place a segment needs to keep its name
-LEAST_URLS = 3
+LEAST_URLS = 3  # different URLs that a segment needs to keep its name
 SIMILAR_Z = 1.96  # standard errors within which branches count as similar
 REJECT_PURITY = 0.9
 
@@ -70,10 +71,7 @@ def path_templates(paths: DataFrame) -> DataFrame:
     for level in range(TREE_LEVELS):
         found = found.withColumn("segment", F.get("segments", F.lit(level)))
         named = found.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("urls").alias("own"))
-        total = named.groupBy("host", "template").agg(F.sum("own").alias("total"))
-        named = (named.join(total, ["host", "template"])
-                 .where((F.col("own") >= LEAST_URLS) & (F.col("own") >= F.col("total") * LEAST_SHARE))
-                 .select("host", "template", "segment", F.col("segment").alias("name")))
+        named = named.where(F.col("own") >= LEAST_URLS).select("host", "template", "segment", F.col("segment").alias("name"))
         name = F.when(F.col("segment").isNotNull(), F.concat("template", F.coalesce("name", F.lit("*")), F.lit("/")))
         found = (found.join(named, ["host", "template", "segment"], "left")
                  .withColumn("parent", F.when(name.isNull(), F.col("parent")).otherwise(F.col("template")))
@@ -86,10 +84,12 @@ def path_templates(paths: DataFrame) -> DataFrame:
 def template_purity(paths: DataFrame) -> DataFrame:
     """Smoothed share of blocked URLs per host and template, similar branches of a parent taken together.
 
-    ``paths`` has host, parent, template and the counts ``blocked`` and ``labelled``.
+    ``paths`` has host, parent, template and the counts ``urls``, ``blocked`` and ``labelled``.
     """
     sums = [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")]
-    branches = paths.groupBy("host", "parent", "template").agg(*sums)
+    mostly_labelled = F.sum("labelled") * 2 > F.sum("urls")
+    branches = paths.groupBy("host", "parent", "template").agg(
+        *(F.when(mostly_labelled, F.sum(c)).otherwise(0).alias(c) for c in ("blocked", "labelled")))
     parents = branches.groupBy("host", "parent").agg(F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("share"))
     error = F.sqrt(F.try_divide(F.col("share") * (1 - F.col("share")), F.col("labelled")))
     similar = F.abs(F.try_divide("blocked", "labelled") - F.col("share")) <= SIMILAR_Z * error  # NULL without labels
@@ -103,11 +103,12 @@ def template_purity(paths: DataFrame) -> DataFrame:
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and the template's ``purity``."""
-    urls = (pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-            .withColumn("found", longest_rule(rules)))
-    blocked, labelled = F.col("found.verdict") == "block", F.col("found").isNotNull()
-    paths = urls.groupBy("host", "path").agg(F.count(F.lit(1)).alias("urls"), F.count_if(blocked).alias("blocked"),
-                                             F.count_if(labelled).alias("labelled"))
+    urls = (pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
+                         F.xxhash64(url_col).alias("url")).withColumn("found", longest_rule(rules)))
+    different = urls.select("host", "path", "url", (F.col("found.verdict") == "block").alias("blocked"),
+                            F.col("found").isNotNull().alias("labelled")).distinct()
+    paths = different.groupBy("host", "path").agg(F.count(F.lit(1)).alias("urls"), F.count_if("blocked").alias("blocked"),
+                                                  F.count_if("labelled").alias("labelled"))
     paths = stored(path_templates(paths), "url_templates")
     judged = paths.join(template_purity(paths), ["host", "parent", "template"]).select("host", "path", "template", "purity")
     method = F.when(F.col("purity") >= REJECT_PURITY, F.lit("block")).otherwise(F.lit("allow"))

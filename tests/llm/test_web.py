@@ -37,6 +37,24 @@ def test_unlabelled_urls_follow_their_template(spark):
     assert sorted(i for i, r in found.items() if r.rule is None and r.verdict == "block") == [60, 61]
 
 
+def test_clean_sections_stay_whatever_the_size_of_their_host(spark):
+    """Two of 25 equal sections are blocked by rule; the others are not, nor are small ones beside many blocked ones."""
+    rules = [("net/es/", "block"), ("net/fr/", "block"), *((f"small.net/s{i}/", "block") for i in range(10, 30))]
+    sections = ["es", "fr", *(f"part{i}" for i in range(23))]
+    urls = [f"http://host{pages}.net/{s}/{i}" for pages in (1, 3, 40) for s in sections for i in range(pages)]
+    urls += [f"http://small.net/s{i}/{j}" for i in range(10, 99) for j in range(2)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.judge_urls(pages, rules).collect()
+    assert [r for r in found if (r.verdict == "block") != (r.rule is not None)] == []
+
+
+def test_repeated_pages_follow_their_template(spark):
+    """A page that was fetched several times is still one URL of its template."""
+    urls = [f"http://shop.org/item/a{i}" for i in range(60)] + ["http://shop.org/item/b1"] * 5
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.verdict for r in url_templates.judge_urls(pages, RULES).collect()} == {"block"}
+
+
 def test_empty_pages(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
 
