@@ -2,19 +2,22 @@
 
 The model is an interpolated, modified Kneser-Ney model of runs of five
 characters, one for each language. Runs are counted in tasks first and then
-summed in shards by run; the probabilities come from joins of these counts
-with those of shorter runs. To score, documents are dealt into blocks of one
-language and each block is joined with its language's counts, so neither
-texts nor model pass through one place.
+summed in shards by run. To score, documents are dealt into blocks of one
+language and each block is joined with its language's counts, from which it
+works out the model, so neither texts nor model pass through one place.
 
 A document is rejected when its perplexity lies above a high quantile of that
-of trusted documents of its language. A fifth of the trusted documents are
-left out of the counts and serve for the quantiles only.
+of trusted documents of its language. Every trusted document counts for the
+model and for the quantile: it is scored as if its own text had not been
+counted. A few documents do not settle a high quantile, so the distance from a
+language's median to its quantile leans on that of all languages together, the
+more so the fewer trusted documents the language has.
 
 Defined results: a text without characters has no perplexity and is rejected;
-a document of a language without trusted text has none either and is kept; a
-NULL language is a language of its own; a repeated row is judged again; an
-empty table gives an empty result.
+a document of a language without trusted text has none either and is kept, as
+are all with text where the language has a single trusted one; a NULL language
+is a language of its own; a repeated row is judged again; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from crashlens.llm.shared import stored, table, without
 ORDER = 5
 SYMBOL_BITS = 12
 KEEP_QUANTILE = 0.99
-HELD_OUT_IN = 5
+STEADY_DOCS = 1000  # trusted documents at which a language's own quantile weighs as much as that of all
 BLOCK_BYTES = 64 << 20
 BROADCAST_ROWS = 2_000_000  # larger tables are joined by a shuffle
 COUNT_CHARS = 4 << 20
@@ -75,83 +78,97 @@ def count_runs(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(counts, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """The model's tables in one: ``lang``, ``size``, ``run``, ``value``.
+def _ending(runs: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` symbols of each run."""
+    return runs & ((1 << SYMBOL_BITS * size) - 1)
 
-    For a positive size, the probability of a run's last symbol after the
-    others; for a negative one, the weight that shorter runs have after a
-    context, for runs of that size.
-    """
-    orders = [stored(counts, "longest_runs").withColumn("size", F.lit(ORDER))]
-    for size in range(ORDER - 1, 0, -1):  # how many different symbols precede each shorter run
-        shorter = F.col("run").bitwiseAND(F.lit((1 << SYMBOL_BITS * size) - 1)).alias("run")
-        orders.append(orders[-1].groupBy("lang", shorter).agg(F.count(F.lit(1)).alias("n")).withColumn("size", F.lit(size)))
-    every = orders[0]
-    for order in orders[1:]:
-        every = every.unionByName(order)
-    every = stored(every, "run_counts")
-
-    times = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
-    share = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
-
-    def discount(i: int) -> Column:  # nothing is taken from counts that do not occur
-        left = i - (i + 1) * share * F.try_divide(f"n{i + 1}", f"n{i}")
-        return F.coalesce(F.greatest(F.lit(0.0), left), F.lit(0.0))
-
-    discounts = every.groupBy("lang", "size").agg(*times).select("lang", "size", *(discount(i).alias(f"d{i}") for i in (1, 2, 3)))
-    reduced = (every.join(discounts, ["lang", "size"])
-               .withColumn("less", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
-               .withColumn("context", F.shiftright("run", SYMBOL_BITS)))
-    contexts = reduced.groupBy("lang", "size", "context").agg(F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("weight"))
-    own = stored(reduced.join(contexts, ["lang", "size", "context"])
-                 .select("lang", "size", "run", "weight", ((F.col("n") - F.col("less")) / F.col("total")).alias("own")), "run_shares")
-
-    alphabet = own.where("size = 1").groupBy("lang").agg((1 / (F.count(F.lit(1)) + 1)).alias("lower"))
-    level = own.where("size = 1").join(alphabet, "lang").select("lang", "run", (F.col("own") + F.col("weight") * F.col("lower")).alias("value"))
-    levels = [level.withColumn("size", F.lit(1))]
-    for size in range(2, ORDER + 1):
-        shorter = F.col("run").bitwiseAND(F.lit((1 << SYMBOL_BITS * (size - 1)) - 1))
-        lower = level.select("lang", F.col("run").alias("shorter"), F.col("value").alias("lower"))
-        level = (own.where(F.col("size") == size).withColumn("shorter", shorter).join(lower, ["lang", "shorter"])
-                 .select("lang", "run", (F.col("own") + F.col("weight") * F.col("lower")).alias("value")))
-        levels.append(level.withColumn("size", F.lit(size)))
-    model = contexts.select("lang", (-F.col("size")).alias("size"), F.col("context").alias("run"), F.col("weight").alias("value"))
-    for level in levels:
-        model = model.unionByName(level)
-    return stored(model.withColumn("value", F.col("value").cast("float")), "run_model")
+
+def _discounts(n: np.ndarray) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2 and 3 or more; nothing from counts that do not occur."""
+    times = np.bincount(np.minimum(n, 5), minlength=6).astype(float)
+    share = times[1] / max(times[1] + 2 * times[2], 1)
+    return np.array([0.0] + [max(0.0, i - (i + 1) * share * times[i + 1] / times[i]) if times[i] else 0.0 for i in (1, 2, 3)])
 
 
 class RunModel:
-    """One language's model as sorted arrays."""
+    """One language's model as sorted arrays for each size of run, worked out from the counts of the longest runs.
 
-    def __init__(self, model: pa.Table):
-        size, run, value = (model[c].to_numpy() for c in ("size", "run", "value"))
-        order = np.argsort(run)
-        self.tables = {s: (run[order][size[order] == s], value[order][size[order] == s]) for s in np.unique(size)}
-        self.alphabet = len(self.tables[1][0]) + 1
+    A shorter run's count is the number of different symbols that precede it.
+    """
 
-    def find(self, size: int, runs: np.ndarray) -> np.ndarray:
-        """The value of each run, NaN where the table has none."""
-        known, values = self.tables[size]
-        at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
-        return np.where(known[at] == runs, values[at], np.nan)
+    def __init__(self, counts: pa.Table):
+        runs, n = counts["run"].to_numpy(), counts["n"].to_numpy()
+        order = np.argsort(runs)
+        runs, n = runs[order], n[order]
+        self.runs, self.n, self.cuts, self.contexts, self.totals, self.less, self.values = ({} for _ in range(7))
+        for size in range(ORDER, 0, -1):
+            if size < ORDER:
+                runs, n = np.unique(_ending(runs, size), return_counts=True)
+            context = runs >> SYMBOL_BITS
+            starts = np.flatnonzero(np.diff(context, prepend=-1))
+            self.runs[size], self.n[size], self.cuts[size] = runs, n, _discounts(n)
+            self.contexts[size], self.totals[size] = context[starts], np.add.reduceat(n, starts)
+            self.less[size] = np.add.reduceat(self.cuts[size][np.minimum(n, 3)], starts)
+        self.alphabet = len(self.runs[1]) + 1
+        for size in range(1, ORDER + 1):
+            runs, n = self.runs[size], self.n[size]
+            at = np.searchsorted(self.contexts[size], runs >> SYMBOL_BITS)
+            lower = self.values[size - 1][np.searchsorted(self.runs[size - 1], _ending(runs, size - 1))] if size > 1 else 1 / self.alphabet
+            self.values[size] = (n - self.cuts[size][np.minimum(n, 3)] + self.less[size][at] * lower) / self.totals[size][at]
 
     def probability(self, runs: np.ndarray, size: int = ORDER) -> np.ndarray:
+        """The probability of each run's last symbol after the others."""
         if size == 0:
             return np.full(len(runs), 1 / self.alphabet)
-        found = self.find(size, runs)
-        missing = np.flatnonzero(np.isnan(found))
+        at = np.minimum(np.searchsorted(self.runs[size], runs), len(self.runs[size]) - 1)
+        found = self.values[size][at]
+        missing = np.flatnonzero(self.runs[size][at] != runs)
         if len(missing):
-            weight = np.nan_to_num(self.find(-size, runs[missing] >> SYMBOL_BITS), nan=1.0)
-            found[missing] = weight * self.probability(runs[missing] & ((1 << SYMBOL_BITS * (size - 1)) - 1), size - 1)
+            context = runs[missing] >> SYMBOL_BITS
+            at = np.minimum(np.searchsorted(self.contexts[size], context), len(self.contexts[size]) - 1)
+            weight = np.where(self.contexts[size][at] == context, self.less[size][at] / self.totals[size][at], 1.0)
+            found[missing] = weight * self.probability(_ending(runs[missing], size - 1), size - 1)
         return found
 
-
-def _block_perplexity(docs: pa.Table, model: pa.Table) -> pa.Table:
-    known = RunModel(model) if len(model) else None
-    scores = [float(np.exp(-np.log(known.probability(text_runs(t.as_py()))).mean())) if known and t.is_valid and len(t.as_py()) else None
-              for t in docs["text"]]
-    return docs.select(["id", "lang", "has_text", "held_out"]).append_column("perplexity", pa.array(scores, type=pa.float64()))
+    def perplexity(self, runs: np.ndarray) -> float:
+        return float(np.exp(-np.log(self.probability(runs)).mean()))
+
+    def perplexity_unseen(self, runs: np.ndarray) -> float | None:
+        """The perplexity of a counted text as if it had not been counted; None if no other text was.
+
+        The discounts stay those of all texts.
+        """
+        own, inverse, taken = np.unique(runs, return_inverse=True, return_counts=True)
+        steps = []
+        for size in range(ORDER, 0, -1):
+            n = self.n[size][np.searchsorted(self.runs[size], own)]
+            left = n - taken
+            cut, cut_left = (self.cuts[size][np.minimum(c, 3)] for c in (n, left))
+            context, place = np.unique(own >> SYMBOL_BITS, return_inverse=True)
+            at = np.searchsorted(self.contexts[size], context)
+            total = (self.totals[size][at] - np.bincount(place, taken))[place]
+            less = (self.less[size][at] - np.bincount(place, cut - cut_left))[place]
+            seen = total > 0
+            total = np.where(seen, total, 1)
+            shorter, ending = np.unique(_ending(own, size - 1), return_inverse=True)
+            steps.append((np.where(seen, (left - cut_left) / total, 0.0), np.where(seen, less / total, 1.0), ending))
+            gone = left == 0
+            own, taken = shorter, np.bincount(ending, gone).astype(np.int64)
+        if not seen.any():
+            return None
+        found = np.array([1 / (self.alphabet - np.count_nonzero(gone))])
+        for share, weight, ending in reversed(steps):
+            found = share + weight * found[ending]
+        return float(np.exp(-np.log(found[inverse]).mean()))
+
+
+def _block_perplexity(docs: pa.Table, counts: pa.Table) -> pa.Table:
+    model = RunModel(counts) if len(counts) and len(docs) else None
+    scores = []
+    for text, trusted in zip(docs["text"], docs["trusted"].to_pylist()):
+        runs = text_runs(text.as_py()) if model and text.is_valid and len(text.as_py()) else None
+        scores.append(None if runs is None else model.perplexity_unseen(runs) if trusted else model.perplexity(runs))
+    return docs.select(["id", "lang", "has_text", "trusted"]).append_column("perplexity", pa.array(scores, type=pa.float64()))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -159,32 +176,47 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def document_perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``perplexity`` for ``docs`` (id, lang, text, held_out); the text is left out, ``has_text`` says if there was any."""
+def document_perplexity(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``perplexity`` for ``docs`` (id, lang, text, trusted); the text is left out, ``has_text`` says if there was any.
+
+    ``counts`` are those of the trusted documents' runs.
+    """
     full = F.floor(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / BLOCK_BYTES)
     languages = _small(stored(docs.groupBy("lang").agg((full + 1).alias("blocks")), "language_blocks"))
     dealt = (docs.withColumn("has_text", F.coalesce(F.length("text") > 0, F.lit(False))).join(languages, "lang")
              .withColumn("block", F.pmod(F.xxhash64("id", "text"), F.col("blocks"))).drop("blocks"))
-    sent = model.join(languages, "lang").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-    schema = T.StructType([dealt.schema[c] for c in ("id", "lang", "has_text", "held_out")] + [T.StructField("perplexity", T.DoubleType())])
+    sent = counts.join(languages, "lang").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+    schema = T.StructType([dealt.schema[c] for c in ("id", "lang", "has_text", "trusted")] + [T.StructField("perplexity", T.DoubleType())])
     return dealt.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(_block_perplexity, schema)
 
 
+def quality_thresholds(scored: DataFrame) -> DataFrame:
+    """The highest ``threshold`` of perplexity that passes, per language with trusted documents in ``scored``."""
+    def quantile(value: Column | str, q: float) -> Column:
+        return F.percentile_approx(value, q, 10_000)
+
+    trusted = scored.where("trusted AND perplexity IS NOT NULL").select("lang", F.log("perplexity").alias("level"))
+    own = trusted.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), quantile("level", 0.5).alias("middle"),
+                                      quantile("level", KEEP_QUANTILE).alias("high"))
+    every = trusted.join(own, "lang").agg(quantile(F.col("level") - F.col("middle"), KEEP_QUANTILE).alias("spread"))
+    spread = (F.col("n") * (F.col("high") - F.col("middle")) + STEADY_DOCS * F.col("spread")) / (F.col("n") + STEADY_DOCS)
+    rounding = 1e-9  # so that a document at the quantile itself passes
+    return own.crossJoin(every).select("lang", F.exp(F.col("middle") + spread + rounding).alias("threshold"))
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> DataFrame:
     """One row per document: id, language, ``perplexity``, ``threshold`` and ``keep``.
 
     ``trusted`` holds the ids of documents whose text is known to be good.
     """
-    held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT_IN)) == 0
-    trusted = _small(trusted.select(F.col(id_col).alias("id")).distinct().withColumn("held_out", held_out))
+    trusted = _small(trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(True)))
     marked = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                          F.col(text_col).alias("text")).join(trusted, "id", "left")
-    scored = stored(document_perplexity(marked, kneser_ney(count_runs(marked.where("NOT held_out")))), "perplexity")
-    thresholds = scored.where("held_out").groupBy("lang").agg(
-        F.percentile_approx("perplexity", KEEP_QUANTILE, 10_000).alias("threshold"))
+    counts = stored(count_runs(marked.where("trusted")), "run_counts")
+    scored = stored(document_perplexity(marked, counts), "perplexity")
     keep = F.col("has_text") & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return scored.join(thresholds, "lang", "left").select(
+    return scored.join(quality_thresholds(scored), "lang", "left").select(
         F.col("id").alias(id_col), F.nullif("lang", F.lit("")).alias(lang_col), "perplexity", "threshold", keep.alias("keep"))
 
 

@@ -38,7 +38,7 @@ def plain_probability(texts: list[str], run: list[int]) -> float:
 def test_model_against_formulas(spark):
     texts = ["abracadabra", "a cab", "bad bard", "abba", "cadabra abra", "é 梦"]
     docs = spark.createDataFrame([("xx", t) for t in texts], "lang string, text string")
-    model = perplexity.RunModel(perplexity.kneser_ney(perplexity.count_runs(docs)).toArrow())
+    model = perplexity.RunModel(perplexity.count_runs(docs).toArrow())
     runs = np.concatenate([perplexity.text_runs(t) for t in ("abra", "zebra", "cab a", "")])
     found = model.probability(runs)
     for run, value in zip(runs, found):
@@ -46,6 +46,40 @@ def test_model_against_formulas(spark):
         assert abs(value - expected) < 1e-6 * expected
 
 
+def test_counted_text_is_scored_as_unseen(spark, monkeypatch):
+    """Leaving a text out of the counts gives what a model of the other texts gives."""
+    monkeypatch.setattr(perplexity, "_discounts", lambda n: np.array([0, 0.5, 0.7, 0.9]))  # the same for both models
+    texts = ["abracadabra", "a cab", "bad bard", "abba", "cadabra abra", "a cab", "xyz"]
+
+    def model(texts):
+        docs = spark.createDataFrame([("xx", t) for t in texts], "lang string, text string")
+        return perplexity.RunModel(perplexity.count_runs(docs).toArrow())
+
+    whole = model(texts)
+    for i in (0, 1, 6):
+        runs = perplexity.text_runs(texts[i])
+        assert np.isclose(whole.perplexity_unseen(runs), model(texts[:i] + texts[i + 1:]).perplexity(runs))
+    assert model(["alone"]).perplexity_unseen(perplexity.text_runs("alone")) is None
+
+
+def test_small_languages_have_steady_thresholds(spark):
+    """Twelve documents, one of them odd, get a threshold between the usual ones and the odd one."""
+    usual = [(lang, i, float(np.exp(2 + 0.1 * np.sin(i)))) for lang, n in (("en", 3000), ("fr", 11)) for i in range(n)]
+    scored = spark.createDataFrame([(*row, True) for row in [*usual, ("fr", 11, 60.0)]], "lang string, id long, perplexity double, trusted boolean")
+    found = dict(perplexity.quality_thresholds(scored).collect())
+    assert np.exp(2.09) < found["en"] < found["fr"] < 10
+
+
+def test_two_trusted_documents_are_enough_for_a_threshold(spark):
+    """Whatever their ids, the language's junk is found."""
+    for first in range(6):
+        rows = [(first, "a good text about the town and its river", "en"), (first + 1, "a good text about the river and its town", "en"),
+                (99, "#§$%&/" * 9, "en")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        judged = perplexity.judge_quality(docs, docs.where("doc_id < 99").select("doc_id")).collect()
+        assert {r.doc_id: r.keep for r in judged}[99] is False
+
+
 def test_classifier_on_held_out_labels(spark, sf001):
     """Only labels of even ids are used; those of odd ids are for the comparison."""
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
