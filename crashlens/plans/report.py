@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalize_missing
+from crashlens.operators.ranges import ranked
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V
 from crashlens.schema import MANIFEST_NAMES, TABLES
@@ -68,25 +69,9 @@ def assemble(answers: list[DataFrame]) -> DataFrame:
 
 
 def assemble_large(answers: list[DataFrame]) -> DataFrame:
-    """The same for answers that grow with the data.
-
-    The rows are dealt into ranges of their order and written with the number
-    of their range. Each range is then numbered on its own and starts after the
-    sizes of the ranges before it, so no task sees all rows of an answer.
-    """
-    rows = reduce(DataFrame.unionByName, answers)
-    spark = rows.sparkSession
-    found, ranged = work_path(spark, "report_answers"), work_path(spark, "report_ranges")
-    rows.write.parquet(found)  # choosing the ranges reads the rows once more
-    (spark.read.schema(rows.schema).parquet(found).repartitionByRange("analysis", *row_order())
-     .withColumn("part", F.spark_partition_id()).write.parquet(ranged))
-    rows = spark.read.parquet(ranged)
-    earlier = Window.partitionBy("analysis").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("analysis", "part").agg(F.count(F.lit(1)).alias("size"))
-              .select("analysis", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")))
-    own = F.row_number().over(Window.partitionBy("analysis", "part").orderBy(*row_order()))
-    return (rows.join(starts, ["analysis", "part"])
-            .withColumn("position", (own + F.col("before")).cast("int")).select(*REPORT_COLUMNS))
+    """The same for answers that grow with the data: no task sees all rows of an answer."""
+    rows = ranked(reduce(DataFrame.unionByName, answers), row_order(), ["analysis"])
+    return rows.withColumn("position", F.col("position").cast("int")).select(*REPORT_COLUMNS)
 
 
 def crash_report(tables: CrashTables) -> DataFrame:
