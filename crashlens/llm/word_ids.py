@@ -2,13 +2,15 @@
 
 A byte-level BPE tokenizer never joins what stands on either side of a single
 space before a visible character, so a text can be cut there and every
-different piece has to be tokenized only once per worker. Nor does it join
-letters with punctuation or a line break, so the tokenizer's model can take
-such parts of a piece one by one, without the search for their ends.
+different piece has to be tokenized only once per worker. Pieces of Latin
+letters and ASCII characters, nearly all of them, are tokenized by tiktoken,
+which gets the merge table of the same tokenizer file and is several times
+faster on short texts. All others are left to the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from functools import lru_cache
@@ -17,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 BLANK_AFTER_SPACE = re.compile(r" \s")
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"  # Latin letters; ASCII marks but the apostrophe
-PLAIN = re.compile(rf"[{LETTERS}{MARKS}]+(?:\n[{LETTERS}{MARKS}]+)*\n?")
-PARTS = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n")
+PLAIN = re.compile(r"[!-~\nÀ-ÖØ-öø-ɏ]+")  # ASCII and Latin letters, which every Unicode version classes alike
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # the pattern of byte-level tokenizers
 MAX_WORDS = 800_000  # kept per worker; then it starts anew
 
 
@@ -39,27 +41,32 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def merge_table(path: str) -> tuple[Encoding, list[int]]:
+    """The merges of a tokenizer file, and the token id for each of their ranks (single bytes come first)."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    symbols = byte_symbols()
+    byte_of = {symbol: byte for byte, symbol in enumerate(symbols)}
+    joined = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for rank, token in enumerate(symbols + joined)}
+    return (Encoding("merges", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}),
+            [model["vocab"][token] for token in symbols + joined])
+
+
 class WordIds(dict):
     """Piece of text -> its token ids as little-endian 32-bit numbers."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.model, self.symbols = self.tokenizer.model, byte_symbols()
-        self.inner = lru_cache(maxsize=50_000)(self.merged)
+        self.merges, self.rank_ids = merge_table(path)
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def merged(self, part: str) -> bytes:
-        """Ids of a part that the tokenizer would not split."""
-        symbols = "".join(map(self.symbols.__getitem__, part.encode()))
-        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
-
     def __missing__(self, piece: str) -> bytes:
         if PLAIN.fullmatch(piece):
-            first, *others = PARTS.findall(piece)
-            ids = self[first] + b"".join(map(self.inner, others)) if others else self.merged(" " + piece)
+            ids = array("I", map(self.rank_ids.__getitem__, self.merges.encode_ordinary(" " + piece))).tobytes()
         else:
             ids = self.encode(" " + piece)
         if len(self) >= MAX_WORDS:
