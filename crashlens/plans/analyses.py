@@ -16,12 +16,17 @@ Notes on the semantics, kept on purpose:
   take a place in the top set and then matches nothing in
   ``top_speeding_makes``.
 
+The counting functions take ``by``, names of columns that every table has:
+each of their values is then counted on its own, as if it had tables of its own.
+
 Every ``*_SQL`` constant states the same answer in DuckDB SQL over views
 named like the tables, with the default arguments; the tests compare them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +87,9 @@ FROM (SELECT DISTINCT * FROM units WHERE contains(VEH_BODY_STYL_ID, 'MOTORCYCLE'
 
 # ---------------------------------------------------------------- top_state_by_gender
 
-def crashes_per_state_for_gender(persons: DataFrame, gender: str) -> DataFrame:
+def crashes_per_state_for_gender(persons: DataFrame, gender: str, by: Sequence[str] = ()) -> DataFrame:
     return (persons.where(F.col("PRSN_GNDR_ID") == gender)
-            .groupBy(F.col("DRVR_LIC_STATE_ID").alias("state"))
+            .groupBy(*by, F.col("DRVR_LIC_STATE_ID").alias("state"))
             .agg(F.count_distinct("CRASH_ID").alias("crash_count")))
 
 
@@ -137,7 +142,7 @@ WHERE rank BETWEEN 5 AND 15
 
 # ---------------------------------------------------------------- ethnicity_by_body_style
 
-def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
+def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Joined person rows per (body style, ethnicity), without forming the join.
 
     People are first counted per (crash, unit, ethnicity) and body styles
@@ -148,12 +153,12 @@ def ethnicity_counts_by_body_style(units: DataFrame, persons: DataFrame) -> Data
     """
     styles = (units.where(F.col("VEH_BODY_STYL_ID").isNotNull()
                           & ~F.col("VEH_BODY_STYL_ID").isin(list(BODY_STYLE_PLACEHOLDERS)))
-              .select("CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID").distinct())
+              .select(*by, "CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID").distinct())
     people = (persons.where(F.col("PRSN_ETHNICITY_ID").isNotNull()
                             & ~F.col("PRSN_ETHNICITY_ID").isin(list(ETHNICITY_PLACEHOLDERS)))
-              .groupBy("CRASH_ID", "UNIT_NBR", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("_n")))
-    return (styles.join(people, ["CRASH_ID", "UNIT_NBR"])
-            .groupBy(F.col("VEH_BODY_STYL_ID").alias("body_style"),
+              .groupBy(*by, "CRASH_ID", "UNIT_NBR", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("_n")))
+    return (styles.join(people, [*by, "CRASH_ID", "UNIT_NBR"])
+            .groupBy(*by, F.col("VEH_BODY_STYL_ID").alias("body_style"),
                      F.col("PRSN_ETHNICITY_ID").alias("ethnicity"))
             .agg(F.sum("_n").cast("long").alias("person_count")))
 
@@ -185,18 +190,18 @@ WHERE rn = 1
 
 # ---------------------------------------------------------------- alcohol zip codes
 
-def alcohol_crash_zips(units: DataFrame, persons: DataFrame) -> DataFrame:
+def alcohol_crash_zips(units: DataFrame, persons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct alcohol-related crashes per driver zip code, every zip.
 
     People with a zip whose unit lists ``ALCOHOL`` in either contributing
     factor. A semi join keeps one row per person whatever the number of
     matching unit rows, so repeated unit rows never multiply the join.
     """
-    alcohol = _alcohol_units(units).select("CRASH_ID", "UNIT_NBR")
+    alcohol = _alcohol_units(units).select(*by, "CRASH_ID", "UNIT_NBR")
     return (persons.where(F.col("DRVR_ZIP").isNotNull())
-            .select("CRASH_ID", "UNIT_NBR", "DRVR_ZIP")
-            .join(alcohol, ["CRASH_ID", "UNIT_NBR"], "left_semi")
-            .groupBy(F.col("DRVR_ZIP").alias("zip"))
+            .select(*by, "CRASH_ID", "UNIT_NBR", "DRVR_ZIP")
+            .join(alcohol, [*by, "CRASH_ID", "UNIT_NBR"], "left_semi")
+            .groupBy(*by, F.col("DRVR_ZIP").alias("zip"))
             .agg(F.count_distinct("CRASH_ID").alias("crash_count")))
 
 
@@ -237,7 +242,7 @@ def heavy_damage(scale_1: str = "VEH_DMAG_SCL_1_ID", scale_2: str = "VEH_DMAG_SC
     return one(scale_1) | one(scale_2)
 
 
-def insured_no_damage_crashes(units: DataFrame, damages: DataFrame) -> DataFrame:
+def insured_no_damage_crashes(units: DataFrame, damages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Crashes with a ``NONE`` damaged-property row and an insured, damaged car.
 
     A unit qualifies when its body style contains ``CAR``, its financial
@@ -248,10 +253,10 @@ def insured_no_damage_crashes(units: DataFrame, damages: DataFrame) -> DataFrame
     """
     cars = (units.where(F.col("VEH_BODY_STYL_ID").contains("CAR")
                         & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE") & heavy_damage())
-            .select("CRASH_ID").distinct())
-    none_reported = damages.where(F.col("DAMAGED_PROPERTY").contains("NONE")).select("CRASH_ID").distinct()
-    return (cars.join(none_reported, "CRASH_ID", "left_semi")
-            .agg(F.count("CRASH_ID").alias("crash_count")))
+            .select(*by, "CRASH_ID").distinct())
+    none_reported = damages.where(F.col("DAMAGED_PROPERTY").contains("NONE")).select(*by, "CRASH_ID").distinct()
+    return (cars.join(none_reported, [*by, "CRASH_ID"], "left_semi")
+            .groupBy(*by).agg(F.count("CRASH_ID").alias("crash_count")))
 
 
 INSURED_NO_DAMAGE_CRASHES_SQL = """
@@ -266,9 +271,9 @@ WHERE contains(u.VEH_BODY_STYL_ID, 'CAR') AND contains(u.FIN_RESP_TYPE_ID, 'INSU
 
 # ---------------------------------------------------------------- top_colours
 
-def units_per_colour(units: DataFrame) -> DataFrame:
+def units_per_colour(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (units.where(F.col("VEH_COLOR_ID") != "NA")
-            .groupBy(F.col("VEH_COLOR_ID").alias("colour"))
+            .groupBy(*by, F.col("VEH_COLOR_ID").alias("colour"))
             .agg(F.count_distinct("CRASH_ID", "UNIT_NBR").alias("unit_count")))
 
 
@@ -294,7 +299,7 @@ WHERE position <= 10
 
 # ---------------------------------------------------------------- top_offence_states
 
-def citations_per_state(charges: DataFrame, units: DataFrame) -> DataFrame:
+def citations_per_state(charges: DataFrame, units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct (crash, unit, citation) per non-numeric plate state.
 
     Charges meet units on crash and unit; numeric state codes are dropped,
@@ -302,14 +307,14 @@ def citations_per_state(charges: DataFrame, units: DataFrame) -> DataFrame:
     a count of 0. Both sides are reduced to distinct tuples before they
     meet, so repeated unit rows never multiply the charges of their unit.
     """
-    citations = charges.select("CRASH_ID", "UNIT_NBR", "CITATION_NBR").distinct()
-    states = (units.select("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
+    citations = charges.select(*by, "CRASH_ID", "UNIT_NBR", "CITATION_NBR").distinct()
+    states = (units.select(*by, "CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID")
               .where(~is_numeric_code(F.col("VEH_LIC_STATE_ID"))).distinct())
     # Distinct (crash, unit, citation) joined to distinct (crash, unit, state)
     # gives each (state, crash, unit, citation) once, and the equi-join keeps
     # no NULL crash or unit: counting non-NULL citations is the distinct count.
-    return (citations.join(states, ["CRASH_ID", "UNIT_NBR"])
-            .groupBy(F.col("VEH_LIC_STATE_ID").alias("state"))
+    return (citations.join(states, [*by, "CRASH_ID", "UNIT_NBR"])
+            .groupBy(*by, F.col("VEH_LIC_STATE_ID").alias("state"))
             .agg(F.count("CITATION_NBR").alias("citation_count")))
 
 
@@ -339,7 +344,7 @@ WHERE position <= 25
 
 # ---------------------------------------------------------------- top_speeding_makes
 
-def licensed_speeding_units(charges: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
+def licensed_speeding_units(charges: DataFrame, units: DataFrame, persons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct unit tuples (crash, unit, make, colour, plate state) of units with a
     speeding charge against a licensed driver.
 
@@ -350,13 +355,13 @@ def licensed_speeding_units(charges: DataFrame, units: DataFrame, persons: DataF
     many copies costs no more than one with few.
     """
     licensed = (persons.where(F.col("DRVR_LIC_TYPE_ID").isin(list(LICENSED_TYPES)))
-                .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
+                .select(*by, "CRASH_ID", "UNIT_NBR", "PRSN_NBR"))
     speeding = (charges.where(F.col("CHARGE").contains("SPEED"))
-                .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
-                .join(licensed, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi")
-                .select("CRASH_ID", "UNIT_NBR"))
-    vehicles = units.select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID").distinct()
-    return vehicles.join(speeding, ["CRASH_ID", "UNIT_NBR"], "left_semi")
+                .select(*by, "CRASH_ID", "UNIT_NBR", "PRSN_NBR")
+                .join(licensed, [*by, "CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_semi")
+                .select(*by, "CRASH_ID", "UNIT_NBR"))
+    vehicles = units.select(*by, "CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID").distinct()
+    return vehicles.join(speeding, [*by, "CRASH_ID", "UNIT_NBR"], "left_semi")
 
 
 def _semi_join_top_set(df: DataFrame, column: str, top: DataFrame, value: str) -> DataFrame:

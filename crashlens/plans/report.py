@@ -25,7 +25,7 @@ Run as a job (ship the package with ``--py-files``)::
 from __future__ import annotations
 
 import argparse
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,10 +33,12 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalize_missing
 from crashlens.operators.ranges import ranked
+from crashlens.operators.ranking import asc, desc
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V
+from crashlens.plans.tallies import tallies
 from crashlens.schema import MANIFEST_NAMES, TABLES
-from crashlens.session import work_path
+from crashlens.session import stored, work_path
 from crashlens.sources.manifest import load_manifest_tables, read_manifest
 from crashlens.sources.tables import CrashTables
 
@@ -58,14 +60,14 @@ def row_order() -> list[Column]:
     return [F.desc_nulls_last("value"), F.asc_nulls_last("label"), F.asc_nulls_last("detail")]
 
 
-def assemble(answers: list[DataFrame]) -> DataFrame:
-    """Union the answers and number rows within each analysis.
+def assemble(answers: list[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Union the answers and number rows within each analysis, for each value of ``by``.
 
     For answers of a handful of rows each; see :func:`assemble_large`.
     """
     rows = reduce(DataFrame.unionByName, answers)
-    w = Window.partitionBy("analysis").orderBy(*row_order())
-    return rows.withColumn("position", F.row_number().over(w)).select(*REPORT_COLUMNS)
+    w = Window.partitionBy(*by, "analysis").orderBy(*row_order())
+    return rows.withColumn("position", F.row_number().over(w)).select(*by, *REPORT_COLUMNS)
 
 
 def assemble_large(answers: list[DataFrame]) -> DataFrame:
@@ -74,20 +76,36 @@ def assemble_large(answers: list[DataFrame]) -> DataFrame:
     return rows.withColumn("position", F.col("position").cast("int")).select(*REPORT_COLUMNS)
 
 
+def answers_from_tallies(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The eight answers with their default arguments, for each value of ``by``.
+
+    Works on one row for each label, so the cut-offs are cheap however many crashes were counted.
+    """
+    measure, value = F.col("measure"), F.when((F.col("measure") != "makes_by_injury_rank") | (F.col("known") > 0), F.col("amount"))
+    group = Window.partitionBy(*by, "measure", F.when(measure == "ethnicity_by_body_style", F.col("label")))
+    ranked_rows = (tallied.where("looks IS NULL AND measure <> 'top_speeding_makes'").withColumn("value", value)
+                   .withColumn("place", F.row_number().over(group.orderBy(*row_order())))
+                   .withColumn("rank", F.rank().over(group.orderBy(F.desc_nulls_last("value")))))
+    places = {"top_state_by_gender": 1, "ethnicity_by_body_style": 1, "top_alcohol_zips": 5, "colours": 10, "states": 25}
+    kept = F.when(measure == "makes_by_injury_rank", F.col("rank").between(5, 15))
+    for name, most in places.items():
+        kept = kept.when(measure == name, F.col("place") <= most)
+    best = ranked_rows.where(kept.otherwise(True))
+
+    units = tallied.where("measure = 'top_speeding_makes'")
+    looks = units.select(*by, "label", "looks", "amount", F.explode("looks").alias("look")).select("*", "look.*")
+    for column, name in (("colour", "colours"), ("state", "states")):
+        looks = looks.join(best.where(measure == name).select(*by, F.col("label").alias(column)), [*by, column], "left_semi")
+    makes = looks.select(*by, "label", "looks", "amount").distinct().groupBy(*by, "label").agg(F.sum("amount").alias("value"))
+    first = Window.partitionBy(*by).orderBy(desc("value"), asc("label"))
+    makes = makes.withColumn("place", F.row_number().over(first)).where("place <= 5")
+    return (best.where(~measure.isin("colours", "states")).select(*by, measure.alias("analysis"), "label", "detail", "value")
+            .unionAll(makes.select(*by, F.lit("top_speeding_makes"), "label", F.lit(None).cast("string"), "value")))
+
+
 def crash_report(tables: CrashTables) -> DataFrame:
     """The eight answers of the batch job with their default arguments."""
-    u, p, c, d = tables.units, tables.primary_person, tables.charges, tables.damages
-    return assemble([
-        answer("crashes_by_gender", A.crashes_by_gender(p, "MALE"), "crash_count"),
-        answer("units_by_body_style", A.units_by_body_style(u, "MOTORCYCLE"), "unit_count"),
-        answer("top_state_by_gender", A.top_state_by_gender(p, "FEMALE"), "crash_count", "state"),
-        answer("makes_by_injury_rank", A.makes_by_injury_rank(u, 5, 15), "injury_count", "make"),
-        answer("ethnicity_by_body_style", A.ethnicity_by_body_style(u, p, 1), "person_count",
-               "body_style", "ethnicity"),
-        answer("top_alcohol_zips", A.top_alcohol_zips(u, p, 5), "crash_count", "zip"),
-        answer("insured_no_damage_crashes", A.insured_no_damage_crashes(u, d), "crash_count"),
-        answer("top_speeding_makes", A.top_speeding_makes(c, u, p, 25, 10, 5), "unit_count", "make"),
-    ])
+    return assemble([answers_from_tallies(stored(tallies(tables), "tallies"))])
 
 
 def answers_with_ties(tables: CrashTables) -> list[DataFrame]:

@@ -31,9 +31,11 @@ from __future__ import annotations
 import threading
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -42,7 +44,8 @@ from crashlens.functions.text import contains_any
 from crashlens.functions.time import MICROS_PER_DAY, day_start_micros
 from crashlens.operators.ranking import asc, desc, top_n
 from crashlens.operators.versions import latest_versions
-from crashlens.plans.report import crash_report
+from crashlens.plans.report import answers_from_tallies, assemble
+from crashlens.plans.tallies import tally_changes, totals
 from crashlens.schema import UNIT_KEY
 from crashlens.streaming import sinks
 from crashlens.sources.tables import CrashTables
@@ -269,6 +272,9 @@ def read_late_units(spark: SparkSession, out_root: str) -> DataFrame:
 # ---------------------------------------------------------------- the report
 
 _REPORT_LOCK = threading.Lock()
+REFRESH_ATTEMPTS = 5
+CRASH_BUCKETS = 16  # of the landed tables; a busy feed with millions of crashes wants some hundreds
+FOLD_AFTER = 50  # landed folders of a feed before they are written together as one
 
 
 def start_crash_report(feeds: dict[str, DataFrame], out_root: str, trigger: dict | None = None,
@@ -276,54 +282,103 @@ def start_crash_report(feeds: dict[str, DataFrame], out_root: str, trigger: dict
     """Keep the crash report current as units, people, charges and damages arrive.
 
     Each feed lands, micro-batch by micro-batch, in a table of its own under
-    ``<out_root>/tables/<name>``. The report's top-n cut-offs and joins across
-    tables need every row, so it is recomputed from the landed tables and
-    written as the newest version of ``<out_root>/report``. Micro-batches that
-    land within ``refresh_seconds`` of each other share one refresh; it runs
-    when that time is over, also if the feeds have gone quiet by then, and once
-    at the start for rows that landed before a stop. After a run with
-    ``availableNow``, :func:`refresh_report` brings the report up to date at once.
+    ``<out_root>/tables/<name>``, and :func:`refresh_report` brings the report up
+    to date. Micro-batches that land within ``refresh_seconds`` of each other
+    share one refresh; it runs when that time is over, also if the feeds have
+    gone quiet by then, and once at the start for rows that landed before a stop.
+    A refresh that fails is tried again after the same time; when it has failed
+    ``REFRESH_ATTEMPTS`` times in a row, the queries are stopped, so that a stale
+    report does not go unnoticed. After a run with ``availableNow``,
+    :func:`refresh_report` brings the report up to date at once.
     """
     spark = next(iter(feeds.values())).sparkSession
     schemas = {name: df.schema for name, df in feeds.items()}
     waiting: list[threading.Timer] = []
+    queries: list[StreamingQuery] = []
+    failures = 0
     lock = threading.Lock()
 
+    def wait_for_refresh() -> None:
+        with lock:
+            if not waiting:
+                waiting.append(threading.Timer(refresh_seconds, refresh))
+                waiting[0].daemon = True
+                waiting[0].start()
+
     def refresh() -> None:
+        nonlocal failures
         with lock:
             waiting.clear()
-        refresh_report(spark, out_root, schemas)
+        try:
+            refresh_report(spark, out_root, schemas)
+            failures = 0
+        except Exception:
+            failures += 1
+            if failures < REFRESH_ATTEMPTS:
+                wait_for_refresh()
+                return
+            for query in queries:
+                query.stop()
+            raise
 
     def land(name: str):
         def write(batch: DataFrame, epoch: int) -> None:
-            sinks.write_attempt(batch, f"{out_root}/tables/{name}", epoch)
-            with lock:
-                if not waiting:
-                    waiting.append(threading.Timer(refresh_seconds, refresh))
-                    waiting[0].daemon = True
-                    waiting[0].start()
+            bucket = F.pmod(F.xxhash64("CRASH_ID"), F.lit(CRASH_BUCKETS)).cast("int")
+            sinks.write_attempt(batch.withColumn("bucket", bucket), f"{out_root}/tables/{name}", epoch, partition_by=["bucket"])
+            wait_for_refresh()
         return write
 
     if any(sinks.newest_batch(spark, f"{out_root}/tables/{name}") for name in feeds):
         refresh_report(spark, out_root, schemas)
-    return [_start(df, f"{out_root}/_checkpoint_{name}", "append", trigger, batch=land(name))
-            for name, df in feeds.items()]
+    queries += [_start(df, f"{out_root}/_checkpoint_{name}", "append", trigger, batch=land(name)) for name, df in feeds.items()]
+    return queries
+
 
+def _landed(spark: SparkSession, out_root: str, name: str, schema: StructType, upto: int) -> tuple[DataFrame, DataFrame, int]:
+    """Rows of a feed that the report already counts (batches up to ``upto``), those that landed since, and the newest batch."""
+    folded_root, single_root = f"{out_root}/folded/{name}", f"{out_root}/tables/{name}"
+    folded = sinks.finished_folders(spark, folded_root)
+    single = sinks.finished_folders(spark, single_root, after=max(folded, default=-1))
+    rows = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
 
-def landed_tables(spark: SparkSession, out_root: str, schemas: dict[str, StructType]) -> CrashTables:
-    """The tables landed by :func:`start_crash_report`; a feed without rows so far is an empty table."""
-    frames = {}
-    for name, schema in schemas.items():
-        landed = sinks.read_committed(spark, f"{out_root}/tables/{name}")
-        frames[name] = spark.createDataFrame([], schema) if landed is None else landed
-    return CrashTables(spark, None, **frames)
+    def read(root: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], rows)
+        return spark.read.option("basePath", root).schema(rows).parquet(*paths).select(rows.names)
+
+    counted = [p for b, p in single.items() if b <= upto]
+    if len(counted) >= FOLD_AFTER:
+        sinks.write_attempt(read(single_root, counted), folded_root, upto, partition_by=["bucket"])
+        return _landed(spark, out_root, name, schema, upto)
+    old = read(folded_root, list(folded.values())).unionAll(read(single_root, counted))
+    return old, read(single_root, [p for b, p in single.items() if b > upto]), max(single, default=upto)
 
 
 def refresh_report(spark: SparkSession, out_root: str, schemas: dict[str, StructType]) -> None:
-    """Recompute the report from the landed tables and replace the report table."""
+    """Bring the report up to date with all rows that have landed.
+
+    Only crashes with new rows are counted, once without and once with these
+    rows; the difference goes into the tallies behind the report. Their earlier
+    rows are read from the buckets that hold them. A last small record says which
+    batches a report counts, so a refresh that stops halfway is done again.
+    """
     with _REPORT_LOCK:
-        report = crash_report(landed_tables(spark, out_root, schemas))
-        sinks.write_attempt(report, f"{out_root}/report", time.time_ns(), one_file=True)
+        progress = sinks.newest_batch(spark, f"{out_root}/progress")
+        done = {} if progress is None else {r["feed"]: r["upto"] for r in spark.read.parquet(progress[1]).collect()}
+        landed = {name: _landed(spark, out_root, name, schema, done.get(name, -1)) for name, schema in schemas.items()}
+        upto = {name: newest for name, (_, _, newest) in landed.items()}
+        if upto == done:
+            return
+        touched = [r[0] for r in reduce(DataFrame.unionAll, (new.select("bucket") for _, new, _ in landed.values())).distinct().collect()]
+        tables = {name: old.where(F.col("bucket").isin(touched)).withColumn("is_new", F.lit(0)).unionAll(new.withColumn("is_new", F.lit(1)))
+                  .drop("bucket") for name, (old, new, _) in landed.items()}
+        changes, _ = tally_changes(CrashTables(spark, None, **tables), "is_new", after=0)
+        earlier = None if progress is None else spark.read.parquet(sinks.finished_folders(spark, f"{out_root}/tallies")[progress[0]])
+        version = time.time_ns()
+        sinks.write_attempt(totals(changes, "is_new", [1], earlier).drop("is_new"), f"{out_root}/tallies", version)
+        tallied = spark.read.parquet(sinks.newest_batch(spark, f"{out_root}/tallies")[1])
+        sinks.write_attempt(assemble([answers_from_tallies(tallied)]), f"{out_root}/report", version, one_file=True)
+        sinks.write_attempt(spark.createDataFrame(list(upto.items()), "feed string, upto long"), f"{out_root}/progress", version, one_file=True)
 
 
 def read_crash_report(spark: SparkSession, out_root: str) -> DataFrame:

@@ -11,6 +11,7 @@ double its rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,13 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def write_attempt(df: DataFrame, root: str, batch: int, one_file: bool = False) -> str:
+def write_attempt(df: DataFrame, root: str, batch: int, one_file: bool = False, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as one attempt of ``batch`` under ``root``, then record it; returns its folder.
 
     ``one_file`` gathers the finished rows in one task; the steps before it keep all of theirs.
     """
     name = f"batch={batch}/attempt=a{uuid.uuid4().hex}"
-    (df.repartition(1) if one_file else df).write.mode("errorifexists").parquet(f"{root}/{name}")
+    (df.repartition(1) if one_file else df).write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/{name}")
     record = df.sparkSession.createDataFrame([(f"{root}/{name}",)], "path string")
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/{name}")
     return f"{root}/{name}"
@@ -46,9 +47,14 @@ def _committed(spark: SparkSession, root: str) -> DataFrame:
     return read_if_exists(spark, f"{root}/_commits", RECORD).groupBy("batch").agg(F.min("path").alias("path"))
 
 
+def finished_folders(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """The folder of every finished batch with an id above ``after``, in order."""
+    return dict(sorted(map(tuple, _committed(spark, root).where(F.col("batch") > after).select("batch", "path").collect())))
+
+
 def read_committed(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
     """Rows of every finished batch with an id above ``after``, or None when there is none."""
-    paths = [r.path for r in _committed(spark, root).where(F.col("batch") > after).collect()]
+    paths = finished_folders(spark, root, after).values()
     return spark.read.parquet(*paths) if paths else None
 
 
