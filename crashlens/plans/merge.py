@@ -12,7 +12,7 @@ Layout under ``target_root``:
 * ``snapshot-<commit>-<run>/`` - the whole target after a commit, written now and then
   and at the end of each run.
 * ``_progress/commit=<commit>/attempt=<id>/`` - one small row per finished
-  commit: the batches it applied, with their row counts, and the folders that make up the target.
+  commit: the batches it applied, with what they held, and the folders that make up the target.
 
 Nothing is overwritten or deleted: every write goes to a new folder.
 
@@ -40,7 +40,7 @@ FOLDERS_BEFORE_SNAPSHOT = 10
 
 
 PROGRESS_SCHEMA = ("last_batch string, null_batch boolean, folders array<string>, "
-                   "applied array<struct<batch: string, rows: long>>, commit int, attempt string")
+                   "applied array<struct<batch: string, content: string>>, commit int, attempt string")
 
 
 def _progress(spark: SparkSession, target_root: str) -> DataFrame:
@@ -53,10 +53,16 @@ def _progress(spark: SparkSession, target_root: str) -> DataFrame:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
-def applied_rows(spark: SparkSession, target_root: str) -> dict[str | None, int]:
-    """How many rows each batch had when it was last applied."""
+def batch_contents(batches: DataFrame, batch_col: str) -> dict:
+    """Row count and hash sum of each batch: equal for the same rows in any order, and hardly ever for others."""
+    hashes = F.sum(F.xxhash64(*(F.col(f"`{c}`") for c in batches.columns)).cast("decimal(38,0)"))
+    return dict(batches.groupBy(batch_col).agg(F.concat_ws(":", F.count(F.lit(1)), hashes)).collect())
+
+
+def applied_contents(spark: SparkSession, target_root: str) -> dict[str | None, str]:
+    """What each batch held when it was last applied."""
     applied = _progress(spark, target_root).select("commit", F.explode("applied").alias("a"))
-    return dict(applied.groupBy("a.batch").agg(F.max_by("a.rows", "commit")).collect())
+    return dict(applied.groupBy("a.batch").agg(F.max_by("a.content", "commit")).collect())
 
 
 def last_commit(spark: SparkSession, target_root: str) -> tuple[int, str | None, list[str], bool] | None:
@@ -102,7 +108,7 @@ def apply_batches(batches: DataFrame, batch_col: str, batch_ids: Sequence, targe
 
 
 def record_commit(spark: SparkSession, target_root: str, commit: int, batches: dict, folders: list[str]) -> None:
-    """Record a finished commit: its batches, in order, with their row counts, and the target's folders."""
+    """Record a finished commit: its batches, in order, with what they held, and the target's folders."""
     names = [None if b is None else str(b) for b in batches]
     row = [(names[-1], names[-1] is None, folders, list(zip(names, batches.values())))]
     (spark.createDataFrame(row, PROGRESS_SCHEMA.split(", commit")[0]).coalesce(1).write.mode("errorifexists")
@@ -115,23 +121,23 @@ def _sort_key(batch_id):
 
 def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
                   batches_per_commit: int = BATCHES_PER_COMMIT, max_commits: int | None = None) -> DataFrame:
-    """Apply every batch that is new or has grown, in batch order, and return the target.
+    """Apply every batch that is new or has changed, in batch order, and return the target.
 
     ``batches`` holds unit rows with a ``batch_col`` (for example the load
     date); the NULL batch sorts first. A batch that a finished commit applied
-    with as many rows as it has now is skipped, so re-running after a stop
-    resumes from the first unfinished batch, and rows that arrive later for an
-    earlier batch are applied with it again, which is harmless.
+    with the rows it has now is skipped, so re-running after a stop resumes from
+    the first unfinished batch. A batch that has since got more or corrected rows
+    is applied again, which is harmless.
     ``batches_per_commit`` groups consecutive batches into one commit, the most
     that a stop can undo; ``max_commits`` stops early, as a scheduler's time
     budget would.
 
-    Only the batch ids and their row counts reach the driver.
+    Only the batch ids with their row counts and hash sums reach the driver.
     """
     spark = batches.sparkSession
-    known = applied_rows(spark, target_root)
-    counts = dict(batches.groupBy(batch_col).count().collect())
-    pending = [b for b in sorted(counts, key=_sort_key) if known.get(None if b is None else str(b)) != counts[b]]
+    known = applied_contents(spark, target_root)
+    contents = batch_contents(batches, batch_col)
+    pending = [b for b in sorted(contents, key=_sort_key) if known.get(None if b is None else str(b)) != contents[b]]
     done = last_commit(spark, target_root)
     commit, folders = (0, []) if done is None else (done[0], done[2])
     starts = range(0, len(pending), batches_per_commit)[:max_commits]
@@ -141,7 +147,7 @@ def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
         folders = [*folders, apply_batches(batches, batch_col, chunk, target_root, commit)]
         if len(folders) > 1 and (start == starts[-1] or len(folders) > FOLDERS_BEFORE_SNAPSHOT):
             folders = [_write(newest_rows(spark, folders), target_root, "snapshot", commit)]
-        record_commit(spark, target_root, commit, {b: counts[b] for b in chunk}, folders)
+        record_commit(spark, target_root, commit, {b: contents[b] for b in chunk}, folders)
     if not folders:
         raise ValueError("there were no batches to apply and no earlier commit")
     return newest_rows(spark, folders)

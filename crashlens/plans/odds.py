@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans.breakdowns import latest_unit_versions
+from crashlens.session import stored
 from crashlens.sources.tables import CrashTables
 
 CONSTANT = "constant:"
@@ -35,8 +36,8 @@ def unit_death_odds(units: DataFrame) -> DataFrame:
     """
     spark = units.sparkSession
     known = latest_unit_versions(units).where("DEATH_CNT IS NOT NULL")
-    patterns = (known.groupBy(_terms().alias("terms"), (F.col("DEATH_CNT") > 0).cast("double").alias("label"))
-                .agg(F.count(F.lit(1)).alias("weight")))
+    patterns = stored(known.groupBy(_terms().alias("terms"), (F.col("DEATH_CNT") > 0).cast("double").alias("label"))
+                      .agg(F.count(F.lit(1)).alias("weight")), "death_patterns")
     counts = patterns.select(F.explode("terms").alias("term"), "weight").groupBy("term").agg(F.sum("weight").alias("unit_count"))
     term_count, total = counts.count(), patterns.agg(F.sum("weight")).first()[0]
     ratios = _odds_ratios(patterns, term_count, total) if term_count else []

@@ -63,6 +63,14 @@ def test_late_rows_of_earlier_batches_are_applied(spark, tmp_path):
     assert target_rows(merged) == [*EXPECTED, (7, 1, "TAN", ts(1)), (8, 1, "TAN", None)]
 
 
+def test_corrected_rows_of_a_delivered_batch_are_applied(spark, tmp_path):
+    """The first day comes again with as many rows as before, one of them corrected."""
+    root, first = str(tmp_path / "t"), [(1, 1, "BLU", ts(1), D1), (2, 1, "BLK", ts(1), D1)]
+    merge_batches(spark.createDataFrame(first, SCHEMA), "load_date", root)
+    corrected = merge_batches(spark.createDataFrame([first[0], (2, 1, "RED", ts(2), D1)], SCHEMA), "load_date", root)
+    assert target_rows(corrected) == [(1, 1, "BLU", ts(1)), (2, 1, "RED", ts(2))]
+
+
 def test_a_stop_inside_a_run_keeps_the_finished_commits(spark, tmp_path, monkeypatch):
     """The run fails while it records its fourth batch; the three before it stay, each as its own changes."""
     batches, root, record = spark.createDataFrame(ROWS, SCHEMA), str(tmp_path / "t"), merge.record_commit
