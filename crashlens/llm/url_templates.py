@@ -27,12 +27,12 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.shared import stored, table
 
-TREE_LEVELS = 4  # segments after these are one wildcard
+LEVELS_AT_ONCE = 4  # of the tree; then the templates so far are written
 LEAST_URLS = 3  # different URLs that a segment needs to keep its name
 SIMILAR_Z = 1.96  # standard errors within which branches count as similar
 REJECT_PURITY = 0.9
@@ -64,11 +64,19 @@ def longest_rule(rules: list[tuple[str, str]]) -> Column:
     return F.array_max(F.filter(known, fits))
 
 
+def tree_depth(paths: DataFrame) -> int:
+    """The deepest segment that ``LEAST_URLS`` URLs of one host reach; below it none can keep its name."""
+    sizes = paths.groupBy("host", F.size("segments").alias("depth")).agg(F.sum("urls").alias("urls"))
+    reached = F.sum("urls").over(Window.partitionBy("host").orderBy(F.desc("depth")))
+    return sizes.withColumn("reached", reached).where(F.col("reached") >= LEAST_URLS).agg(F.max("depth")).first()[0] or 0
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """``paths`` (host, path, urls, ...) with ``parent`` and ``template``, the path with wildcards."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    found = paths.withColumn("segments", segments).withColumn("parent", F.lit("")).withColumn("template", F.lit("/"))
-    for level in range(TREE_LEVELS):
+    found = stored(paths.withColumn("segments", segments).withColumn("parent", F.lit("")).withColumn("template", F.lit("/")), "url_paths")
+    depth = tree_depth(found)
+    for level in range(depth):
         found = found.withColumn("segment", F.get("segments", F.lit(level)))
         named = found.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("urls").alias("own"))
         named = named.where(F.col("own") >= LEAST_URLS).select("host", "template", "segment", F.col("segment").alias("name"))
@@ -76,7 +84,9 @@ def path_templates(paths: DataFrame) -> DataFrame:
         found = (found.join(named, ["host", "template", "segment"], "left")
                  .withColumn("parent", F.when(name.isNull(), F.col("parent")).otherwise(F.col("template")))
                  .withColumn("template", F.coalesce(name, "template")).drop("name", "segment"))
-    deeper = F.size("segments") > TREE_LEVELS
+        if (level + 1) % LEVELS_AT_ONCE == 0:
+            found = stored(found, "url_levels")
+    deeper = F.size("segments") > depth
     return (found.withColumn("parent", F.when(deeper, F.col("template")).otherwise(F.col("parent")))
             .withColumn("template", F.when(deeper, F.concat("template", F.lit("**"))).otherwise(F.col("template"))).drop("segments"))
 

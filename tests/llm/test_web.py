@@ -55,6 +55,13 @@ def test_repeated_pages_follow_their_template(spark):
     assert {r.verdict for r in url_templates.judge_urls(pages, RULES).collect()} == {"block"}
 
 
+def test_rules_for_deep_paths_do_not_reach_their_siblings(spark):
+    urls = [f"http://a.org/a/b/c/d/{s}/{i}" for s in ("ads", "news") for i in range(20)] + ["http://a.org/1/2/3/4/5/6/7/8/9/10/11/12"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.judge_urls(pages, [("a.org/a/b/c/d/ads/", "block")]).collect()
+    assert sorted(r.page_id for r in found if r.verdict == "block") == list(range(20)) and len(found) == 41
+
+
 def test_empty_pages(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
 
