@@ -31,6 +31,7 @@ from crashlens.session import work_path
 
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 8 << 20
+MOST_TASKS = 100_000  # beyond it, a task reads several ranges
 WINDOW_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
 LEAST_REVISIT_BYTES = 100
@@ -112,6 +113,12 @@ def _member(file: io.BufferedReader, at: int) -> tuple[bytes, int]:
     return b"".join(content), at - len(gzip.unused_data)
 
 
+def header_fields(head: bytes) -> dict[str, str]:
+    """Header values by lower-case name. A line that begins with white space goes on with the value before it."""
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
 def records_between(file: io.BufferedReader, start: int, end: int) -> Iterator[dict]:
     """The records that start in this range of bytes."""
     at = _next_record(file, start, end)
@@ -122,10 +129,12 @@ def records_between(file: io.BufferedReader, start: int, end: int) -> Iterator[d
             at = _next_record(file, at + 1, end)
             continue
         head, _, block = content.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        yield {"record_id": fields["WARC-Record-ID"], "record_type": fields["WARC-Type"],
-               "refers_to": fields.get("WARC-Refers-To"), "target_uri": fields.get("WARC-Target-URI"),
-               "payload": block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]}
+        fields = header_fields(head)
+        block = block[:int(fields.get("content-length", len(block)))]
+        is_http = fields.get("content-type", "").startswith("application/http")
+        yield {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
+               "refers_to": fields.get("warc-refers-to"), "target_uri": fields.get("warc-target-uri"),
+               "payload": block.partition(b"\r\n\r\n")[2] if is_http else block}
         at = after if after >= end or _header_at(file, after) else _next_record(file, after, end)
 
 
@@ -148,7 +157,7 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 
     splits = files.where("size > 0").select("path", "size", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
-    return splits.repartition(max(1, splits.count())).mapInArrow(read, RECORDS)
+    return splits.repartition(max(1, min(splits.count(), MOST_TASKS))).mapInArrow(read, RECORDS)
 
 
 def mark_revisits(pages: DataFrame) -> DataFrame:

@@ -94,6 +94,20 @@ def test_reader_goes_on_after_a_damaged_record():
     assert found == [f"<urn:page:{i}>" for i in (0, 1, 3, 4)]
 
 
+def test_records_of_other_writers():
+    """Made-up records: lower-case names, no space after the colon, a value over two lines, and one that is not HTTP."""
+    heads = ["warc-type: response\r\nwarc-record-id: <a>\r\ncontent-type: application/http\r\ncontent-length: 23",
+             "WARC-Type:response\r\nWARC-Record-ID:<b>\r\nContent-Type:application/http\r\nWARC-Target-URI: http://x/\r\n\ty\r\nContent-Length:23",
+             "WARC-Type: warcinfo\r\nWARC-Record-ID: <c>\r\nContent-Type: application/warc-fields\r\nContent-Length: 23"]
+    block = b"HTTP/1.1 200 \r\n\r\nabcde"[:23].ljust(23, b"!")
+    data = b"".join(gzip.compress(f"WARC/1.0\r\n{h}\r\n\r\n".encode() + block + b"\r\n\r\n") for h in heads)
+    found = list(warc.records_between(io.BufferedReader(io.BytesIO(data)), 0, len(data)))
+    body = block.partition(b"\r\n\r\n")[2]
+    assert [(r["record_id"], r["record_type"], r["payload"]) for r in found] == [
+        ("<a>", "response", body), ("<b>", "response", body), ("<c>", "warcinfo", block)]
+    assert found[1]["target_uri"] == "http://x/ y"
+
+
 def test_warc_query(spark, odd):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{odd}/pages.parquet").collect()}
     found = warc.run_warc_round_trip(spark, odd).collect()
