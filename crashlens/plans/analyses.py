@@ -69,13 +69,14 @@ FROM primary_person WHERE PRSN_GNDR_ID = 'MALE'
 
 # ---------------------------------------------------------------- units_by_body_style
 
-def units_by_body_style(units: DataFrame, term: str = "MOTORCYCLE") -> DataFrame:
-    """Distinct whole unit rows whose body style contains ``term``.
+def units_by_body_style(units: DataFrame, term: str = "MOTORCYCLE", regex: bool = False) -> DataFrame:
+    """Distinct whole unit rows whose body style contains ``term``, or matches it somewhere if it is a ``regex``.
 
     Counts rows, not crashes: two versions of one unit count twice, exact
     copies once. The filter runs before the de-duplication.
     """
-    return (units.where(F.col("VEH_BODY_STYL_ID").contains(term)).distinct()
+    style = F.col("VEH_BODY_STYL_ID")
+    return (units.where(style.rlike(term) if regex else style.contains(term)).distinct()
             .agg(F.count(F.lit(1)).alias("unit_count")))
 
 

@@ -36,6 +36,7 @@ from crashlens.operators.ranges import ranked
 from crashlens.operators.ranking import asc, desc
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V
+from crashlens.plans.results import print_table
 from crashlens.plans.tallies import tallies
 from crashlens.schema import MANIFEST_NAMES, TABLES
 from crashlens.session import stored, work_path
@@ -240,9 +241,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session("crash-report")
     tables = tables_from_manifest(spark, read_manifest(args.manifest))
+    if args.with_ties:  # these answers scan the tables many times
+        tables.persist(("units", "primary_person", "charges"))
     report = crash_report_with_ties(tables) if args.with_ties else crash_report(tables)
     written = write_report(report, args.out).orderBy("analysis", "position")
-    written.show(PRINTED_ROWS, truncate=False)
+    tables.unpersist()
+    print_table(written, PRINTED_ROWS)
     if written.count() > PRINTED_ROWS:
         print(f"These are the first {PRINTED_ROWS} rows; all are in {args.out}")
 

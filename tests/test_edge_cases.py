@@ -72,6 +72,12 @@ def test_units_by_body_style_counts_distinct_rows(t):
     assert A.units_by_body_style(t.units, "MOTORCYCLE").first()["unit_count"] == 2
 
 
+def test_units_by_body_style_pattern(t):
+    """One style ends with CAR; a NULL style matches no pattern."""
+    assert A.units_by_body_style(t.units, "CAR$", regex=True).first()["unit_count"] == 1
+    assert A.units_by_body_style(t.units, "", regex=True).first()["unit_count"] == 8
+
+
 def test_top_state_tie_goes_to_smaller_state(t):
     assert rows(A.top_state_by_gender(t.persons, "FEMALE"), "state", "crash_count") == [("Ohio", 2)]
     assert A.top_state_by_gender(t.persons, "nobody").count() == 0
