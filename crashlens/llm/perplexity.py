@@ -42,15 +42,18 @@ COUNT_CHARS = 4 << 20
 
 
 def text_runs(text: str) -> np.ndarray:
-    """Every run of ORDER symbols, one for each character and one for the end, packed into whole numbers.
+    """Every run of ORDER symbols, those of the characters and one for the end, packed into whole numbers.
 
     0 stands for what lies before and after the text. Code points below 2,048
-    have a symbol each; the others share 2,047 symbols.
+    have a symbol each; others have two, one for their block of 2,048 and one for
+    their place in it, so no two characters look alike.
     """
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
-    symbols = np.zeros(len(points) + ORDER, dtype=np.int64)
-    symbols[ORDER - 1:-1] = np.where(points < 2048, points + 1, 2049 + points % 2047)
-    runs = np.zeros(len(points) + 1, dtype=np.int64)
+    far = np.flatnonzero(points >= 2048)
+    own = np.insert(points % 2048 + 1, far, 2049 + points[far] // 2048)
+    symbols = np.zeros(len(own) + ORDER, dtype=np.int64)
+    symbols[ORDER - 1:-1] = own
+    runs = np.zeros(len(own) + 1, dtype=np.int64)
     for i in range(ORDER):
         runs = runs << SYMBOL_BITS | symbols[i:i + len(runs)]
     return runs
@@ -211,13 +214,13 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     ``trusted`` holds the ids of documents whose text is known to be good.
     """
     trusted = _small(trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(True)))
-    marked = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
+    marked = docs.select(F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), lang_col), F.lit("")).alias("lang"),
                          F.col(text_col).alias("text")).join(trusted, "id", "left")
     counts = stored(count_runs(marked.where("trusted")), "run_counts")
     scored = stored(document_perplexity(marked, counts), "perplexity")
     keep = F.col("has_text") & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return scored.join(quality_thresholds(scored), "lang", "left").select(
-        F.col("id").alias(id_col), F.nullif("lang", F.lit("")).alias(lang_col), "perplexity", "threshold", keep.alias("keep"))
+        F.col("id").alias(id_col), F.when(F.col("lang") != "", F.substr("lang", F.lit(2))).alias(lang_col), "perplexity", "threshold", keep.alias("keep"))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

@@ -123,3 +123,16 @@ def test_scaled_components(spark):
     rows = [([0.5, -0.01],), ([float("nan")],), ([None, 1.0],), ([float("inf")],), (None,), ([],)]
     found = spark.createDataFrame(rows, "v array<float>").select(top_k.scaled(top_k.F.col("v")).alias("s")).collect()
     assert [r.s for r in found] == [[32, -1], None, None, None, None, []]
+
+
+def test_every_character_has_its_own_runs():
+    characters = [*map(chr, range(1, 0xD800, 7)), "一", "嗿", "\U0001F600", "\U0010FFFF"]
+    assert len({perplexity.text_runs(c).tobytes() for c in characters}) == len(set(characters))
+
+
+def test_an_empty_language_is_not_a_missing_one(spark):
+    """Made-up documents: those of the empty language have trusted text, those without a language have none."""
+    rows = [(i, "good words of a kind" if i < 8 else "other", "" if i < 10 else None) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = perplexity.judge_quality(docs, spark.createDataFrame([(i,) for i in range(8)], "doc_id long")).collect()
+    assert {(r.doc_id, r.lang, r.threshold is None) for r in found} == {(i, lang, lang is None) for i, _, lang in rows}
