@@ -22,6 +22,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,14 @@ class PieceSearch:
     def __init__(self, pieces: dict[str, tuple[int, float]], unknown: dict[str, list[int]] | None, merges: bool):
         self.pieces, self.unknown, self.merges = pieces, unknown or {}, merges
         self.longest = max(map(len, pieces), default=1)
+        sizes: dict[str, set[int]] = {}
+        for piece in pieces:
+            sizes.setdefault(piece[-2:], set()).add(len(piece))
+        self.sizes = {ending: sorted(found | {1}) for ending, found in sizes.items()}  # last two characters -> lengths of such pieces
         self.allowed: dict[tuple[str, str], bool] = {}
         self.last_merge: dict[str, tuple[str, ...] | None] = {}
         self.beginnings: dict[str, tuple | None] = {}
+        self.last_pieces: dict[str, str] = {}
 
     def halves(self, piece: str) -> tuple[str, str] | None:
         """The two parts that merging the piece's characters joins last; None if the merges never give the piece."""
@@ -143,7 +149,43 @@ class PieceSearch:
             paths.add(max(best[last][0], done))
         return paths.pop()
 
+    def merged_in_window(self, text: str) -> list[int]:
+        """Ids by merges of a text no longer than the window, where nothing has to be given out before the end.
+
+        The search is that of ``stream``; a position needs the one piece that can end there only.
+        """
+        pieces, sizes, allowed, last_pieces = self.pieces, self.sizes, self.allowed, self.last_pieces
+        if len(last_pieces) >= MAX_WORDS:
+            last_pieces.clear()
+        size, lasts = len(text), [""]  # the last piece of the path to each position; empty after an unknown character
+        for end in range(1, size + 1):
+            beginning = text[:end]
+            found = last_pieces.get(beginning)
+            if found is None:
+                for length in sizes.get(beginning[-2:], (1,)):
+                    if length > end:
+                        break
+                    piece = beginning[-length:]
+                    if piece in pieces:
+                        pair = lasts[end - length], piece
+                        fits = allowed.get(pair)
+                        if self.may_follow(*pair) if fits is None else fits:
+                            found = piece
+                            break
+                found = found or ""
+                if end < size:
+                    last_pieces[beginning] = found
+            lasts.append(found)
+        ids: list[int] = []
+        while size:
+            piece = lasts[size]
+            ids[:0] = [pieces[piece][0]] if piece else self.unknown_ids(text[size - 1])
+            size -= len(piece) or 1
+        return ids
+
     def ids(self, text: str) -> list[int]:
+        if self.merges and len(text) < 4 * self.longest:
+            return self.merged_in_window(text)
         found = []
         for piece in self.stream(text):
             found += [self.pieces[piece][0]] if piece in self.pieces else self.unknown_ids(piece)
@@ -167,15 +209,16 @@ class PieceCodec(dict):
         self.neighbours = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
         self.endings = lru_cache(maxsize=50_000)(lambda part: array("i", self.search.ids(part)).tobytes())
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.surface = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
+        surface = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
         for value, i in self.byte_ids.items():
-            self.surface[i] = bytes([value])
+            surface[i] = bytes([value])
+        self.surface = pa.array(surface, type=pa.large_binary())
         self.added_space = model.normalize("a").startswith(SPACE)
 
     def __missing__(self, word: str) -> bytes:
         """Ids of a new word. No piece has the characters on both sides of a cut, so every path passes there."""
         text = SPACE + word
-        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.neighbours]
+        cuts = [i for i, pair in enumerate(map(add, text, word), 1) if pair not in self.neighbours]
         if cuts and cuts[0] > 1:
             parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
             ids = self[text[1:cuts[0]]] + b"".join(map(self.endings, parts))
@@ -194,8 +237,11 @@ class PieceCodec(dict):
         first, *words = WORD_START.split(text) if SPACE * 2 in text else text.split(SPACE)
         return array("i", self.search.ids(first)).tobytes() + b"".join(map(self.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.surface.__getitem__, ids)).decode(errors="replace")
+    def decode(self, ids: pa.Array) -> str:
+        """The text of an array of ids. The pieces taken lie one after the other in memory, which is the text."""
+        if not len(ids):
+            return ""
+        text = self.surface.take(ids).buffers()[2].to_pybytes().decode(errors="replace")
         return text[1:] if self.added_space and text.startswith(" ") else text
 
 
@@ -221,7 +267,7 @@ def decode_pieces(ids: Column, model: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         codec = piece_codec(model)
-        return pa.array((codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists), type=pa.string())
+        return pa.array((codec.decode(ids.values) if ids.is_valid else None for ids in lists), type=pa.string())
 
     return decode(ids)
 

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -48,13 +49,33 @@ def test_token_counts(bpe, texts, expected, monkeypatch):
         assert merger.text_counts([t or "" for t in texts[i:i + 50]]) == [len(e) for e in expected[i:i + 50]]
 
 
+def test_counted_columns(spark, bpe, texts, expected):
+    limit = len(expected[5])  # one text has exactly as many tokens
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string")
+    found = {r.doc_id: tuple(r)[1:] for r in token_counts.count_tokens(docs, bpe, limit=limit).collect()}
+    assert found == {i: (len((t or "").encode()), len(e), len(e) > limit) for i, (t, e) in enumerate(zip(texts, expected))}
+
+
 def test_pieces_like_the_library(texts):
     path = shared.tokenizer_file("piece_bpe_32k.model")
     codec, library = piece_codec.PieceCodec(path), SentencePieceProcessor(model_file=path)
     for text in texts:
         ids = np.frombuffer(codec.encode(text), "<i4").tolist()
         assert ids == library.encode(text or "")
-        assert codec.decode(ids) == library.decode(ids)
+        assert codec.search.ids(codec.normalize(text or "")) == ids
+        assert codec.decode(pa.array(ids, type=pa.int32())) == library.decode(ids)
+
+
+def test_piece_columns(spark, texts):
+    model = shared.tokenizer_file("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=model)
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    encoded = docs.withColumn("ids", piece_codec.encode_pieces(F.col("text"), model))
+    decoded = encoded.withColumn("again", piece_codec.decode_pieces(F.col("ids"), model))
+    for row in decoded.collect():
+        assert row.ids == library.encode(row.text or "") and row.again == library.decode(row.ids)
+    missing = spark.sql("SELECT CAST(NULL AS array<int>) AS ids")
+    assert missing.select(piece_codec.decode_pieces(F.col("ids"), model)).first()[0] is None
 
 
 def test_best_score_search_against_all_splits():
