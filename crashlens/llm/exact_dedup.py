@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.shared import stored, table, without
+from crashlens.llm.shared import stored, table, text_hash, without
 
 HEAD_CHARS = 256
 
@@ -50,7 +50,7 @@ def _shared_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      digest_all: bool = False) -> DataFrame:
-    """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
+    """One row per document: id, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``text_hash``.
 
     Of equal texts the longest original stays, then the smallest id. Whole
     texts are read again only where length and first characters are shared;
@@ -61,15 +61,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                          without_blanks(F.col(text_col)).alias("plain"))
     digest = F.sha2(F.col("plain").cast("binary"), 256).alias("digest")
     keys = [F.octet_length("plain").alias("size"), F.xxhash64(F.substring("plain", 1, HEAD_CHARS)).alias("head")]
-    n_chars = F.char_length("text").alias("n_chars")
-    profile = stored(source.select("id", n_chars, *keys, *([digest] if digest_all else [])), "text_profile")
+    own = ["id", F.char_length("text").alias("n_chars"), text_hash(F.col("text")).alias("text_hash")]
+    profile = stored(source.select(*own, *keys, *([digest] if digest_all else [])), "text_profile")
 
     same_size = _shared_keys(profile, ["size"])
     same_head = _shared_keys(profile.join(same_size, ["size"], "left_semi"), ["size", "head"])
-    rows = profile if digest_all else source.select("id", n_chars, *keys, "plain")
+    rows = profile if digest_all else source.select(*own, *keys, "plain")
     compared = rows.join(same_head, ["size", "head"], "left_semi")
     if not digest_all:
-        compared = stored(compared.select("id", "n_chars", "size", "head", digest), "text_digests")
+        compared = stored(compared.select("id", "n_chars", "text_hash", "size", "head", digest), "text_digests")
 
     order = F.when(F.col("id").isNotNull(), F.struct((-F.col("n_chars")).alias("longest"), F.col("id")))
     groups = (compared.groupBy("size", "head", "digest")
@@ -79,18 +79,18 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         judged = profile.join(groups, ["size", "head", "digest"], "left")
     else:
         alone = profile.join(same_head, ["size", "head"], "left_anti").select(
-            "id", F.lit(None).cast("string").alias("digest"), F.lit(None).cast(docs.schema[id_col].dataType).alias("keep_id"),
+            "id", "text_hash", F.lit(None).cast("string").alias("digest"), F.lit(None).cast(docs.schema[id_col].dataType).alias("keep_id"),
             F.lit(None).cast("long").alias("group_size"))
         judged = compared.join(groups, ["size", "head", "digest"], "left").select(alone.columns).unionAll(alone)
     keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return judged.select(F.col("id").alias(id_col), keep_id.alias("keep_id"),
                          F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                         (F.col("id").isNull() | F.col("id").eqNullSafe(keep_id)).alias("kept"), "digest")
+                         (F.col("id").isNull() | F.col("id").eqNullSafe(keep_id)).alias("kept"), "digest", "text_hash")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts."""
-    return without(docs, duplicate_groups(docs, id_col, text_col).where("NOT kept"), id_col)
+    return without(docs, duplicate_groups(docs, id_col, text_col).where("NOT kept"), id_col, text_col)
 
 
 def run_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.llm.shared import stored, table, without
+from crashlens.llm.shared import stored, table, text_hash, without
 
 ORDER = 5
 SYMBOL_BITS = 12
@@ -39,6 +39,7 @@ STEADY_DOCS = 1000  # trusted documents at which a language's own quantile weigh
 BLOCK_BYTES = 64 << 20
 BROADCAST_ROWS = 2_000_000  # larger tables are joined by a shuffle
 COUNT_CHARS = 4 << 20
+SCORED = ["id", "lang", "has_text", "trusted", "text_hash"]  # what stays of a document beside its perplexity
 
 
 def text_runs(text: str) -> np.ndarray:
@@ -87,10 +88,15 @@ def _ending(runs: np.ndarray, size: int) -> np.ndarray:
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
-    """What is taken from counts of 0, 1, 2 and 3 or more; nothing from counts that do not occur."""
+    """What is taken from counts of 0, 1, 2 and 3 or more.
+
+    Half the count where few different counts leave no estimate: with nothing
+    taken, a symbol that other texts lack would be impossible.
+    """
     times = np.bincount(np.minimum(n, 5), minlength=6).astype(float)
     share = times[1] / max(times[1] + 2 * times[2], 1)
-    return np.array([0.0] + [max(0.0, i - (i + 1) * share * times[i + 1] / times[i]) if times[i] else 0.0 for i in (1, 2, 3)])
+    found = [i - (i + 1) * share * times[i + 1] / times[i] if times[i] else 0.0 for i in (1, 2, 3)]
+    return np.array([0.0] + [cut if cut > 0 else i / 2 for i, cut in enumerate(found, 1)])
 
 
 class RunModel:
@@ -171,7 +177,7 @@ def _block_perplexity(docs: pa.Table, counts: pa.Table) -> pa.Table:
     for text, trusted in zip(docs["text"], docs["trusted"].to_pylist()):
         runs = text_runs(text.as_py()) if model and text.is_valid and len(text.as_py()) else None
         scores.append(None if runs is None else model.perplexity_unseen(runs) if trusted else model.perplexity(runs))
-    return docs.select(["id", "lang", "has_text", "trusted"]).append_column("perplexity", pa.array(scores, type=pa.float64()))
+    return docs.select(SCORED).append_column("perplexity", pa.array(scores, type=pa.float64()))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -186,10 +192,11 @@ def document_perplexity(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """
     full = F.floor(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / BLOCK_BYTES)
     languages = _small(stored(docs.groupBy("lang").agg((full + 1).alias("blocks")), "language_blocks"))
-    dealt = (docs.withColumn("has_text", F.coalesce(F.length("text") > 0, F.lit(False))).join(languages, "lang")
+    dealt = (docs.withColumn("has_text", F.coalesce(F.length("text") > 0, F.lit(False)))
+             .withColumn("text_hash", text_hash(F.col("text"))).join(languages, "lang")
              .withColumn("block", F.pmod(F.xxhash64("id", "text"), F.col("blocks"))).drop("blocks"))
     sent = counts.join(languages, "lang").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-    schema = T.StructType([dealt.schema[c] for c in ("id", "lang", "has_text", "trusted")] + [T.StructField("perplexity", T.DoubleType())])
+    schema = T.StructType([dealt.schema[c] for c in SCORED] + [T.StructField("perplexity", T.DoubleType())])
     return dealt.groupBy("lang", "block").cogroup(sent.groupBy("lang", "block")).applyInArrow(_block_perplexity, schema)
 
 
@@ -209,7 +216,7 @@ def quality_thresholds(scored: DataFrame) -> DataFrame:
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> DataFrame:
-    """One row per document: id, language, ``perplexity``, ``threshold`` and ``keep``.
+    """One row per document: id, language, ``perplexity``, ``threshold``, ``keep`` and ``text_hash``.
 
     ``trusted`` holds the ids of documents whose text is known to be good.
     """
@@ -220,7 +227,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     scored = stored(document_perplexity(marked, counts), "perplexity")
     keep = F.col("has_text") & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return scored.join(quality_thresholds(scored), "lang", "left").select(
-        F.col("id").alias(id_col), F.when(F.col("lang") != "", F.substr("lang", F.lit(2))).alias(lang_col), "perplexity", "threshold", keep.alias("keep"))
+        F.col("id").alias(id_col), F.when(F.col("lang") != "", F.substr("lang", F.lit(2))).alias(lang_col), "perplexity", "threshold", keep.alias("keep"),
+        "text_hash")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -230,9 +238,9 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects."""
-    return without(docs, judge_quality(docs, trusted_documents(labels)).where("NOT keep"), "doc_id")
+    return without(docs, judge_quality(docs, trusted_documents(labels)).where("NOT keep"), "doc_id", "text")
 
 
 def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity, its language's threshold and whether it is kept."""
-    return judge_quality(table(spark, folder, "documents"), trusted_documents(table(spark, folder, "labels")))
+    return judge_quality(table(spark, folder, "documents"), trusted_documents(table(spark, folder, "labels"))).drop("text_hash")

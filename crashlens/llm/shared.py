@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.session import work_path
 
@@ -30,6 +31,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` minus the rows whose id is in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select(id_col), id_col, "left_anti").select(docs.columns)
+def text_hash(text: Column) -> Column:
+    """Tells rows apart that share an id but not the text; NULL counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def without(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` minus the rows whose id and text are in ``dropped`` (id, ``text_hash``); rows without an id stay."""
+    gone = dropped.select(F.col(id_col).alias("gone_id"), F.col("text_hash").alias("gone_text"))
+    return docs.join(gone, (docs[id_col] == gone["gone_id"]) & (text_hash(docs[text_col]) == gone["gone_text"]), "left_anti")

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.llm.components import connected_components
-from crashlens.llm.shared import stored, table, without
+from crashlens.llm.shared import stored, table, text_hash, without
+from crashlens.operators.components import connected_components
 
 HASH_SEED = 42
 CODE_BITS = 63
@@ -114,7 +114,7 @@ def near_links(members: Column, max_bits: int) -> Column:
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row per document: id, ``fingerprint`` (signed 64 bits) and ``component_id``.
+    """One row per document: id, ``fingerprint`` (signed 64 bits), ``component_id`` and ``text_hash``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
     bits (2 is the most that these anchors cover); ``component_id`` is the
@@ -122,7 +122,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     if not 0 <= max_bits <= 2:
         raise ValueError(f"max_bits must be 0, 1 or 2, not {max_bits}")
-    marked = stored(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")),
+    marked = stored(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"),
+                                text_hash(F.col(text_col)).alias("text_hash")),
                     "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     at_anchor = (distinct.select("fingerprint", F.explode(anchors("fingerprint")).alias("anchor"))
@@ -132,14 +133,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (marked.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+            .select(F.col("id").alias(id_col), "fingerprint", "component_id", "text_hash"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with the smallest id of every group of near-duplicates."""
     found = near_duplicate_components(docs, id_col, text_col, shingle_words, max_bits)
-    return without(docs, found.where(F.col(id_col) != F.col("component_id")), id_col)
+    return without(docs, found.where(F.col(id_col) != F.col("component_id")), id_col, text_col)
 
 
 def run_simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ import pytest
 import xxhash
 
 from crashlens.llm import exact_dedup, simhash
-from crashlens.llm.components import connected_components
 from tests.oracle import assert_same
 
 # Made-up rows: white space variants, NULLs, a repeated row and clashing column names.
@@ -83,13 +82,8 @@ def test_near_dedup_of_an_empty_table(spark):
     assert simhash.drop_near_duplicates(empty).count() == exact_dedup.drop_exact_duplicates(empty).count() == 0
 
 
-def test_connected_components(spark):
-    rng = np.random.default_rng(1)
-    links = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(i, i + 1) for i in range(1000, 1040)]
-    root = {n: n for link in links if link[0] != link[1] for n in link}
-    for _ in range(60):
-        for a, b in links:
-            if a != b:
-                root[a] = root[b] = min(root[a], root[b])
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.node: r.root for r in found} == root and len(found) == len(root)
+def test_texts_that_share_an_id_are_told_apart(spark):
+    long = " ".join(f"word{i}" for i in range(400))  # made up for the test
+    docs = spark.createDataFrame([(1, long), (2, long), (2, "quite another text")], "doc_id long, text string")
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        assert sorted(map(tuple, drop(docs).collect())) == [(1, long), (2, "quite another text")]

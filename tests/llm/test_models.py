@@ -24,7 +24,7 @@ def plain_probability(texts: list[str], run: list[int]) -> float:
         table = counts[len(gram)]
         n = Counter(table.values())
         y = n[1] / (n[1] + 2 * n[2]) if n[1] + n[2] else 0
-        cut = {i: max(0, i - (i + 1) * y * n[i + 1] / n[i]) if n[i] else 0 for i in (1, 2, 3)}
+        cut = {i: max(0, i - (i + 1) * y * n[i + 1] / n[i] if n[i] else 0) or i / 2 for i in (1, 2, 3)}
         after = {g: c for g, c in table.items() if g[:-1] == gram[:-1]}
         if not after:
             return p(gram[1:])
