@@ -10,6 +10,7 @@ surrounding spaces).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.schema import DECLARED_TYPES
@@ -45,6 +46,15 @@ def declared_schema(columns: list[str], declared: dict[str, T.DataType] | None =
     return T.StructType([T.StructField(c, declared.get(c, T.StringType()), True) for c in columns])
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may go on in the next line; many tasks share the reading of a large file.
+
+    The line where such a field begins has an odd number of quotes.
+    """
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str,
              declared: dict[str, T.DataType] | None = None, multi_line: bool = True) -> DataFrame:
     """Read one header-bearing CSV file (or folder of such files) as a typed table.
@@ -54,15 +64,18 @@ def read_csv(spark: SparkSession, path: str,
     the data, so the file is scanned once per query rather than twice.
     Malformed lines fail the read instead of turning into NULLs.
 
-    Quoted fields may hold line breaks, so by default each file is parsed
-    by one task from its start; a large table should arrive as many files.
-    Feeds whose fields never hold line breaks can pass ``multi_line=False``
-    to let Spark split a single large file across tasks.
+    Quoted fields may hold line breaks. A first pass looks for them: without
+    any, many tasks share a large file; otherwise each file is parsed by one
+    task from its start, so a large table with line breaks should arrive as
+    many files. Feeds whose fields never hold line breaks can pass
+    ``multi_line=False`` to save that pass.
     """
     try:
         columns = csv_header(spark, path)
     except Exception as exc:
         raise ValueError(f"cannot read CSV header from {path}: {exc}") from exc
     schema = declared_schema(columns, declared)
-    options = dict(CSV_READ_OPTIONS, multiLine=str(bool(multi_line)).lower())
+    # Reading by line skips blank lines, which are rows of a table with one column.
+    whole_files = multi_line and (len(columns) == 1 or holds_line_breaks(spark, path))
+    options = dict(CSV_READ_OPTIONS, multiLine=str(whole_files).lower())
     return spark.read.options(**options).schema(schema).csv(path)

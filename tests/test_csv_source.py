@@ -71,3 +71,19 @@ def test_files_with_another_column_order_fail(spark, tmp_path):
     (tmp_path / "b.csv").write_text("CRASH_ID,CITATION_NBR,CHARGE\n2,B,A\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    # Made-up rows; the second file has a line break inside a field.
+    lines = [f'{i},"SPEEDING, {i} OVER",' for i in range(5000)]
+    (tmp_path / "plain.csv").write_text("\n".join(["CRASH_ID,CHARGE,CITATION_NBR", *lines, ""]), encoding="utf-8")
+    (tmp_path / "broken.csv").write_text("\n".join(["CRASH_ID,CHARGE,CITATION_NBR", *lines, '5000,"a\r""b",x', ""]), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        plain, broken = (read_csv(spark, str(tmp_path / name)) for name in ("plain.csv", "broken.csv"))
+        assert plain.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, plain.collect())) == [(i, f"SPEEDING, {i} OVER", None) for i in range(5000)]
+        assert sorted(map(tuple, broken.collect()))[-1] == (5000, 'a\r"b', "x") and broken.count() == 5001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
