@@ -8,9 +8,9 @@ not depend on how batches are grouped into commits.
 
 Layout under ``target_root``:
 
-* ``changes-<commit>-<run>/`` - the newest rows of a commit's own batches (parquet).
-* ``snapshot-<commit>-<run>/`` - the whole target after a commit, written now and then
-  and at the end of each run.
+* ``changes-<commit>-<run>/`` - the rows of a commit's own batches (parquet).
+* ``snapshot-<commit>-<run>/`` - the whole target, written at the end of each run, so
+  that a backfill of many batches picks the newest versions only once.
 * ``_progress/commit=<commit>/attempt=<id>/`` - one small row per finished
   commit: the batches it applied, with what they held, and the folders that make up the target.
 
@@ -36,7 +36,6 @@ from crashlens.schema import UNIT_KEY
 
 PROGRESS = "_progress"
 BATCHES_PER_COMMIT = 100  # matters for backfills; a daily run has one batch
-FOLDERS_BEFORE_SNAPSHOT = 10
 
 
 PROGRESS_SCHEMA = ("last_batch string, null_batch boolean, folders array<string>, "
@@ -72,10 +71,14 @@ def last_commit(spark: SparkSession, target_root: str) -> tuple[int, str | None,
     return None if row is None else (row["commit"], row["last_batch"], row["folders"], row["null_batch"])
 
 
+def _is_snapshot(folder: str) -> bool:
+    return folder.rsplit("/", 1)[-1].startswith("snapshot-")
+
+
 def newest_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The newest version of each key in a snapshot and the changes after it."""
     rows = spark.read.parquet(*folders)
-    return rows if len(folders) == 1 else latest_versions(rows, UNIT_KEY, "LOAD_TS")
+    return rows if [_is_snapshot(f) for f in folders] == [True] else latest_versions(rows, UNIT_KEY, "LOAD_TS")
 
 
 def read_target(spark: SparkSession, target_root: str) -> DataFrame:
@@ -102,9 +105,8 @@ def _write(rows: DataFrame, target_root: str, kind: str, commit: int) -> str:
 
 
 def apply_batches(batches: DataFrame, batch_col: str, batch_ids: Sequence, target_root: str, commit: int) -> str:
-    """Write the newest rows of the named batches and return their folder; the target so far is not read."""
-    incoming = batches.where(_batch_filter(batch_col, batch_ids)).drop(batch_col)
-    return _write(latest_versions(incoming, UNIT_KEY, "LOAD_TS"), target_root, "changes", commit)
+    """Write the rows of the named batches and return their folder; the target so far is not read."""
+    return _write(batches.where(_batch_filter(batch_col, batch_ids)).drop(batch_col), target_root, "changes", commit)
 
 
 def record_commit(spark: SparkSession, target_root: str, commit: int, batches: dict, folders: list[str]) -> None:
@@ -145,7 +147,7 @@ def merge_batches(batches: DataFrame, batch_col: str, target_root: str,
         chunk = pending[start:start + batches_per_commit]
         commit += 1
         folders = [*folders, apply_batches(batches, batch_col, chunk, target_root, commit)]
-        if len(folders) > 1 and (start == starts[-1] or len(folders) > FOLDERS_BEFORE_SNAPSHOT):
+        if start == starts[-1]:
             folders = [_write(newest_rows(spark, folders), target_root, "snapshot", commit)]
         record_commit(spark, target_root, commit, {b: contents[b] for b in chunk}, folders)
     if not folders:

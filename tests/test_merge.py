@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -90,3 +91,12 @@ def test_a_stop_inside_a_run_keeps_the_finished_commits(spark, tmp_path, monkeyp
     monkeypatch.undo()
     assert target_rows(merge_batches(batches, "load_date", root, batches_per_commit=1)) == EXPECTED
     assert last_commit(spark, root)[0] == 4
+
+
+def test_a_backfill_writes_the_target_once(spark, tmp_path):
+    days = [dt.date(2024, 1, day) for day in range(1, 14)]
+    rows = [(1, day.day % 3, dt.datetime(2024, 1, day.day), day) for day in days]
+    batches = spark.createDataFrame(rows, "CRASH_ID long, UNIT_NBR int, LOAD_TS timestamp, load_date date")
+    target = merge_batches(batches, "load_date", str(tmp_path), batches_per_commit=1)
+    assert sorted(r.LOAD_TS.day for r in target.collect()) == [11, 12, 13]
+    assert len([name for name in os.listdir(tmp_path) if name.startswith("snapshot-")]) == 1
