@@ -42,6 +42,11 @@ def version_order(df: DataFrame, version: str) -> Column:
     )
 
 
+def newest_first(df: DataFrame, version: str) -> list[Column]:
+    """The order of :func:`version_order` as sort columns, for windows."""
+    return [F.desc_nulls_last(f"`{version}`"), *[c.asc_nulls_first() for c in _cols(df)]]
+
+
 def unpack_version(df: DataFrame, best: str) -> list[Column]:
     """The columns of ``df`` taken back out of a :func:`version_order` struct."""
     return [F.col(f"{best}._c{i}").alias(c) for i, c in enumerate(df.columns)]

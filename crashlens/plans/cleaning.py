@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalize_missing
-from crashlens.operators.versions import distinct_rows, latest_versions
+from crashlens.operators.versions import distinct_rows, newest_first
 from crashlens.plans.quality import QUARANTINE_REASON_SQL, UNIT_REFERENCES, invalid_unit_reason
 from crashlens.plans.variants import normalized_sql
 from crashlens.schema import TABLES, UNIT_KEY
@@ -15,6 +16,23 @@ from crashlens.sources.tables import CrashTables
 COUNTS = "table_name string, input_rows long, repeated_rows long, invalid_rows long, superseded_rows long, orphan_rows long, clean_rows long"
 
 
+def judged_units(units: DataFrame) -> DataFrame:
+    """Each distinct row with the ``reason`` it is invalid for, or NULL, and whether it is its unit's ``current`` valid version.
+
+    All rows of a unit are brought together first, so that they move between tasks once for all three steps.
+    """
+    judged = distinct_rows(units.repartition(*UNIT_KEY)).withColumn("reason", invalid_unit_reason(units))
+    versions = Window.partitionBy(*UNIT_KEY, F.col("reason").isNull()).orderBy(*newest_first(units, "LOAD_TS"))
+    return judged.withColumn("current", F.col("reason").isNull() & (F.row_number().over(versions) == 1))
+
+
+def linked_rows(rows: DataFrame, units: DataFrame, keys: list[str]) -> DataFrame:
+    """Each distinct row and whether ``units`` has its key (``linked``); the rows move between tasks once."""
+    known = units.select(keys).distinct().withColumn("_known", F.lit(True))
+    joined = distinct_rows(rows.repartition(*keys)).join(known, keys, "left")
+    return joined.select(*rows.columns, F.col("_known").isNotNull().alias("linked"))
+
+
 def clean_crash_tables(tables: CrashTables, out_root: str) -> DataFrame:
     """Write clean tables and quarantine tables; return what was removed from each table, and why.
 
@@ -25,9 +43,9 @@ def clean_crash_tables(tables: CrashTables, out_root: str) -> DataFrame:
 
     Under ``out_root``, which must be new, ``clean/<table>.parquet`` can be read
     with ``CrashTables.from_folder``, ``quarantine/`` holds what was set aside and
-    ``distinct/`` the rows before the split, so that each input is read and
-    de-duplicated once. Rows are counted in the written tables, which takes
-    their file footers only.
+    ``distinct/`` the rows before the split with what was found about each, so that
+    the split only reads them. Rows are counted in the written tables, which
+    takes their file footers only.
     """
     spark = tables.units.sparkSession
 
@@ -39,19 +57,18 @@ def clean_crash_tables(tables: CrashTables, out_root: str) -> DataFrame:
     rows, units = [], None
     for name in TABLES:  # units come first
         raw = tables.table(name)
-        distinct = written(distinct_rows(normalize_missing(raw)), "distinct", name)
-        n_input, n_distinct = raw.count(), distinct.count()
+        present = normalize_missing(raw)
         if name == "units":
-            reason = invalid_unit_reason(distinct)
-            invalid = written(distinct.withColumn("reason", reason).where("reason IS NOT NULL"), "quarantine", name).count()
-            units = written(latest_versions(distinct.where(reason.isNull()), UNIT_KEY, "LOAD_TS"), "clean", name)
+            distinct = written(judged_units(present), "distinct", name)
+            invalid = written(distinct.where("reason IS NOT NULL").drop("current"), "quarantine", name).count()
+            units = written(distinct.where("current").select(raw.columns), "clean", name)
             clean = units.count()
-            removed = (invalid, n_distinct - invalid - clean, 0)
+            removed = (invalid, distinct.count() - invalid - clean, 0)
         else:
-            keys = list(UNIT_REFERENCES[name])
-            known = units.select(keys).distinct()
-            clean = written(distinct.join(known, keys, "left_semi").select(raw.columns), "clean", name).count()
-            removed = (0, 0, written(distinct.join(known, keys, "left_anti").select(raw.columns), "quarantine", name).count())
+            distinct = written(linked_rows(present, units, list(UNIT_REFERENCES[name])), "distinct", name)
+            clean = written(distinct.where("linked").select(raw.columns), "clean", name).count()
+            removed = (0, 0, written(distinct.where("NOT linked").select(raw.columns), "quarantine", name).count())
+        n_input, n_distinct = raw.count(), distinct.count()
         rows.append((name, n_input, n_input - n_distinct, *removed, clean))
     return spark.createDataFrame(rows, COUNTS).coalesce(1)
 
