@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.time import day_start_micros
 from crashlens.plans.report import (CRASH_REPORT_SQL, CRASH_REPORT_WITH_TIES_SQL, answer, answers_with_ties, assemble,
                                     crash_report)
+from crashlens.plans.tallies import counted_columns
 from crashlens.session import work_path
 from crashlens.sources.tables import CrashTables
 
@@ -61,7 +62,8 @@ def on_time_tables(tables: CrashTables, days: int, out_root: str) -> CrashTables
 
 def late_correction_impact(tables: CrashTables, out_root: str, days: int = ON_TIME_DAYS) -> DataFrame:
     """How each line of the crash report changes when rows that were loaded late are left out."""
-    timely = crash_report(on_time_tables(tables, days, out_root))
+    counted = CrashTables(None, None, **{name: counted_columns(name, tables.table(name), ["CRASH_DATE", "LOAD_TS"]) for name in REPORT_TABLES})
+    timely = crash_report(on_time_tables(counted, days, out_root))
     compared = side_by_side(crash_report(tables), timely, ["analysis", "label", "detail"], ("all", "timely"))
     return compared.select("analysis", "label", "detail", "all_value", "timely_value",
                            (F.col("timely_value") - F.col("all_value")).alias("value_change"), "all_position", "timely_position")

@@ -32,6 +32,13 @@ TALLIED_TABLES = ("units", "primary_person", "charges", "damages")
 # What most answers read of units beside their crash and number.
 UNIT_FACTS = ("VEH_BODY_STYL_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID",
               "FIN_RESP_TYPE_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID")
+# What the counts read of each table beside the crash.
+COUNTED_COLUMNS = {
+    "units": ("UNIT_NBR", *UNIT_FACTS, "DEATH_CNT", "TOT_INJRY_CNT"),
+    "primary_person": ("UNIT_NBR", "PRSN_NBR", "PRSN_GNDR_ID", "PRSN_ETHNICITY_ID", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_ZIP"),
+    "charges": ("UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR"),
+    "damages": ("DAMAGED_PROPERTY",),
+}
 LOOKS = "array<struct<colour: string, state: string>>"
 TALLY_KEY = ("measure", "label", "detail", "looks")
 SCALARS = ("crashes_by_gender", "units_by_body_style", "insured_no_damage_crashes")
@@ -46,6 +53,19 @@ def _tally(name: str, counted: DataFrame, by: Sequence[str], amount: str, label:
                           F.col(known or amount).cast("long").alias("known"))
 
 
+def counted_columns(name: str, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows of a table without what no count reads, for steps that move them; columns in ``also`` stay.
+
+    Motorcycles are counted as distinct whole rows, so they keep every column;
+    in other units the columns that no count reads become NULL.
+    """
+    kept = {"CRASH_ID", *COUNTED_COLUMNS[name], *also}
+    if name != "units":
+        return rows.select([c for c in rows.columns if c in kept])
+    whole = F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE")
+    return rows.select([F.col(c) if c in kept else F.when(whole, F.col(c)).alias(c) for c in rows.columns])
+
+
 def tallies(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     """``measure``, ``label``, ``detail``, ``looks``, ``amount`` and ``known`` (0 for a sum of NULLs only), for each value of ``by``.
 

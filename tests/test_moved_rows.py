@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import cleaning
+from crashlens.plans import cleaning, comparisons, tallies
+from crashlens.plans.report import crash_report
 from crashlens.sources.tables import CrashTables
 
 
@@ -25,3 +26,16 @@ def test_cleaning_moves_rows_once(spark, odd, no_broadcast):
     assert plan(cleaning.judged_units(tables.units)).count("Exchange hashpartitioning") == 1
     linked = cleaning.linked_rows(tables.primary_person, tables.units, ["CRASH_ID", "UNIT_NBR"])
     assert plan(linked).count("Exchange hashpartitioning") == 2  # people, and the keys of units
+
+
+def test_late_correction_impact_moves_only_what_is_counted(spark, odd, tmp_path):
+    comparisons.late_correction_impact(CrashTables.from_folder(spark, odd), str(tmp_path / "on_time"))
+    units = spark.read.parquet(str(tmp_path / "on_time" / "units.parquet"))
+    unread = units.where("VIN IS NOT NULL AND NOT coalesce(contains(VEH_BODY_STYL_ID, 'MOTORCYCLE'), false)")
+    assert not units.isEmpty() and unread.isEmpty()
+
+
+def test_the_report_needs_only_the_counted_columns(spark, sf0001):
+    tables = CrashTables.from_folder(spark, sf0001)
+    counted = CrashTables(None, None, **{n: tallies.counted_columns(n, tables.table(n)) for n in tallies.TALLIED_TABLES})
+    assert sorted(map(repr, crash_report(counted).collect())) == sorted(map(repr, crash_report(tables).collect()))
