@@ -104,7 +104,8 @@ def tally_changes(tables: CrashTables, edition: str, after=None) -> tuple[DataFr
     Every table has the column ``edition`` (never NULL): a row belongs to that
     edition and all later ones. Only crashes with rows in new editions are
     counted: as they were before, and anew for each edition that brought rows of
-    them. Only the list of editions reaches the driver.
+    them. These rows are stored once for all counts. Only the list of editions
+    reaches the driver.
     """
     def newer(e: Column) -> Column:
         return F.lit(True) if after is None else e > F.lit(after)
@@ -124,7 +125,8 @@ def tally_changes(tables: CrashTables, edition: str, after=None) -> tuple[DataFr
                 .withColumn("_until", F.struct(until.alias("edition")))  # structs are equal also where they hold NULL
                 .drop("_states", "_at", edition))
 
-    states = CrashTables(None, None, **{name: in_each_state(tables.table(name)) for name in TALLIED_TABLES})
+    states = CrashTables(None, None, **{
+        name: stored(in_each_state(counted_columns(name, tables.table(name), [edition])), f"changed_{name}") for name in TALLIED_TABLES})
     shares = stored(tallies(states, ["_state", "_until"]), "tally_shares")
     now = shares.where(newer(F.col("_state"))).select(F.col("_state").alias(edition), *TALLY_KEY, "amount", "known")
     before = shares.where("_until.edition IS NOT NULL").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.plans import cleaning, comparisons, tallies
 from crashlens.plans.report import crash_report
@@ -39,3 +40,13 @@ def test_the_report_needs_only_the_counted_columns(spark, sf0001):
     tables = CrashTables.from_folder(spark, sf0001)
     counted = CrashTables(None, None, **{n: tallies.counted_columns(n, tables.table(n)) for n in tallies.TALLIED_TABLES})
     assert sorted(map(repr, crash_report(counted).collect())) == sorted(map(repr, crash_report(tables).collect()))
+
+
+def test_changed_crashes_are_looked_up_once_for_all_counts(spark, sf0001, monkeypatch):
+    seen, count = [], tallies.tallies
+    monkeypatch.setattr(tallies, "tallies", lambda tables, by: seen.append(tables) or count(tables, by))
+    tables = CrashTables.from_folder(spark, sf0001)
+    dated = CrashTables(None, None, **{n: tables.table(n).withColumn("year", F.coalesce(F.year("LOAD_TS"), F.lit(0)))
+                                       for n in tallies.TALLIED_TABLES})
+    tallies.tally_changes(dated, "year")
+    assert not [n for n in tallies.TALLIED_TABLES if "Join" in plan(seen[0].table(n))]
