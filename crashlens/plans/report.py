@@ -37,9 +37,9 @@ from crashlens.operators.ranking import asc, desc
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V
 from crashlens.plans.results import print_table
-from crashlens.plans.tallies import tallies
+from crashlens.plans.tallies import stored_tallies
 from crashlens.schema import MANIFEST_NAMES, TABLES
-from crashlens.session import stored, work_path
+from crashlens.session import work_path
 from crashlens.sources.manifest import load_manifest_tables, read_manifest
 from crashlens.sources.tables import CrashTables
 
@@ -106,7 +106,7 @@ def answers_from_tallies(tallied: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def crash_report(tables: CrashTables) -> DataFrame:
     """The eight answers of the batch job with their default arguments."""
-    return assemble([answers_from_tallies(stored(tallies(tables), "tallies"))])
+    return assemble([answers_from_tallies(stored_tallies(tables))])
 
 
 def answers_with_ties(tables: CrashTables) -> list[DataFrame]:

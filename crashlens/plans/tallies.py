@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.codes import is_numeric_code
 from crashlens.plans import analyses as A
-from crashlens.session import stored
+from crashlens.session import session_settings, stored
 from crashlens.sources.tables import CrashTables
 
 TALLIED_TABLES = ("units", "primary_person", "charges", "damages")
@@ -41,6 +41,9 @@ COUNTED_COLUMNS = {
 }
 LOOKS = "array<struct<colour: string, state: string>>"
 TALLY_KEY = ("measure", "label", "detail", "looks")
+# Adaptive execution merges shuffle partitions up to this size, counted as compressed. Sorted for a join, the rows of a
+# crash can take more than thirty times as much memory, so the usual 64 MB would ask for gigabytes in one task.
+SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 SCALARS = ("crashes_by_gender", "units_by_body_style", "insured_no_damage_crashes")
 
 
@@ -98,6 +101,15 @@ def tallies(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
     ])
 
 
+def stored_tallies(tables: CrashTables, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`tallies`, counted once and stored.
+
+    With shuffle partitions enough for the tables, no task needs more memory on larger ones.
+    """
+    with session_settings(tables.table("units").sparkSession, SMALL_PARTITIONS):
+        return stored(tallies(tables, by), "tallies")
+
+
 def tally_changes(tables: CrashTables, edition: str, after=None) -> tuple[DataFrame, list]:
     """How each edition later than ``after`` changes the tallies, and the new editions in order.
 
@@ -127,7 +139,7 @@ def tally_changes(tables: CrashTables, edition: str, after=None) -> tuple[DataFr
 
     states = CrashTables(None, None, **{
         name: stored(in_each_state(counted_columns(name, tables.table(name), [edition])), f"changed_{name}") for name in TALLIED_TABLES})
-    shares = stored(tallies(states, ["_state", "_until"]), "tally_shares")
+    shares = stored_tallies(states, ["_state", "_until"])
     now = shares.where(newer(F.col("_state"))).select(F.col("_state").alias(edition), *TALLY_KEY, "amount", "known")
     before = shares.where("_until.edition IS NOT NULL").select(
         F.col("_until.edition").alias(edition), *TALLY_KEY, -F.col("amount"), -F.col("known"))

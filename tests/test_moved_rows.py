@@ -50,3 +50,11 @@ def test_changed_crashes_are_looked_up_once_for_all_counts(spark, sf0001, monkey
                                        for n in tallies.TALLIED_TABLES})
     tallies.tally_changes(dated, "year")
     assert not [n for n in tallies.TALLIED_TABLES if "Join" in plan(seen[0].table(n))]
+
+
+def test_counts_are_shared_among_small_tasks(spark, sf0001, monkeypatch):
+    size, seen, store = "spark.sql.adaptive.advisoryPartitionSizeInBytes", {}, tallies.stored
+    monkeypatch.setattr(tallies, "stored", lambda df, name: seen.update({name: spark.conf.get(size)}) or store(df, name))
+    before = spark.conf.get(size)
+    crash_report(CrashTables.from_folder(spark, sf0001))
+    assert seen["tallies"] == "8m" and spark.conf.get(size) == before
